@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Any Unicode white space (Java regex, Unicode-aware classes).
-_WS = r"(?U)\s+"
-_EDGE_WS = r"(?U)^\s+|\s+$"
+# Any Unicode white space: the ASCII controls tab to carriage return, NEL and every separator.
+_WS_CLASS = r"[\t\n\x0B\f\r\x{85}\p{Z}]"
+_WS = _WS_CLASS + "+"
+_EDGE_WS = "^" + _WS_CLASS + "+|" + _WS_CLASS + "+$"
 
 
 def squash_spaces(col: Column) -> Column:

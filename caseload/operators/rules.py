@@ -11,10 +11,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SCORE = F.col("Vulnerability_Score")
-SIZE = F.col("Family_Size")
-ELIG = F.col("Eligibility_Status")
-STATUS = F.col("Distribution_Status")
+
+
+def _cols():
+    return (
+        F.col("Vulnerability_Score"),
+        F.col("Family_Size"),
+        F.col("Eligibility_Status"),
+        F.col("Distribution_Status"),
+    )
 
 
 def _true(cond: F.Column) -> F.Column:
@@ -35,6 +40,7 @@ def eligibility_tiers(
     Automatic (score or size at the first thresholds) must be Eligible; Review may be Eligible
     or Pending Review; Discretionary allows any of the three statuses.
     """
+    SCORE, SIZE, ELIG, _ = _cols()
     auto = _true(SCORE >= automatic[0]) | _true(SIZE >= automatic[1])
     rev = _true(SCORE >= review[0]) | _true(SIZE >= review[1])
     tier = F.when(auto, "Automatic").when(rev, "Review").otherwise("Discretionary")
@@ -56,6 +62,7 @@ def eligibility_tiers(
 def category_audit(cases: DataFrame, cuts: Sequence[float] = (55, 75)) -> DataFrame:
     """Whether each case's vulnerability category fits its score band."""
     mid, top = cuts
+    SCORE = _cols()[0]
     cat = F.col("Vulnerability_Category")
     ok = (
         (_true(SCORE >= top) & _in(cat, "Child-headed HH", "PWD Member"))
@@ -67,6 +74,7 @@ def category_audit(cases: DataFrame, cuts: Sequence[float] = (55, 75)) -> DataFr
 
 def status_audit(cases: DataFrame) -> DataFrame:
     """Whether each case's delivery status is consistent with its eligibility status."""
+    _, _, ELIG, STATUS = _cols()
     ok = (
         (_in(ELIG, "Eligible") & _in(STATUS, "Distributed", "Pending Distribution", "Delayed"))
         | (_in(ELIG, "Pending Review") & _in(STATUS, "On Hold"))

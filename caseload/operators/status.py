@@ -16,7 +16,7 @@ from caseload.functions.text import trim_fold
 from caseload.functions.timeutil import MICROS_PER_DAY, hours_between, utc_week_start
 from caseload.schema import DISTRIBUTION_STATUSES
 
-MERGED_COLUMNS = ["Case_ID", "Distribution_Status", "Status_Source", "Status_Since", "Last_Update_ID"]
+STATUS_COLUMNS = ["Case_ID", "Distribution_Status", "Status_Source", "Status_Since", "Last_Update_ID"]
 
 
 def canonical_status(col: F.Column) -> F.Column:
@@ -33,54 +33,56 @@ def distinct_reports(reports: DataFrame) -> DataFrame:
     return reports.dropDuplicates(["Update_ID"])
 
 
+REPORT_FIELDS = ["Report_Updated_At", "Report_Received_At", "Report_Update_ID", "Report_Status"]
+
+
+def report_struct(prefix: str = "") -> F.Column:
+    """The winning-report fields as one comparable struct: Updated_At, then Received_At,
+    then Update_ID decide; a missing report (all NULL) loses to any report."""
+    return F.struct(*[F.col(prefix + f).alias(f) for f in REPORT_FIELDS])
+
+
 def latest_usable_reports(reports: DataFrame) -> DataFrame:
     """Per Case_ID, the report with a canonical status that wins: the greatest Updated_At,
     then Received_At, then Update_ID. One partial aggregate; copies need no removal."""
     usable = reports.select(
         "Case_ID",
-        canonical_status(F.col("New_Status")).alias("_status"),
-        "Updated_At",
-        "Received_At",
-        "Update_ID",
-    ).where(F.col("_status").isNotNull())
-    return (
-        usable.groupBy("Case_ID")
-        .agg(
-            F.max(F.struct("Updated_At", "Received_At", "Update_ID", "_status")).alias("_w")
-        )
-        .select(
-            "Case_ID",
-            F.col("_w._status").alias("Report_Status"),
-            F.col("_w.Updated_At").alias("Report_Updated_At"),
-            F.col("_w.Update_ID").alias("Report_Update_ID"),
-        )
-    )
+        F.col("Updated_At").alias("Report_Updated_At"),
+        F.col("Received_At").alias("Report_Received_At"),
+        F.col("Update_ID").alias("Report_Update_ID"),
+        canonical_status(F.col("New_Status")).alias("Report_Status"),
+    ).where(F.col("Report_Status").isNotNull())
+    return usable.groupBy("Case_ID").agg(F.max(report_struct()).alias("_w")).select("Case_ID", "_w.*")
 
 
-def merge_status(cases: DataFrame, winners: DataFrame) -> DataFrame:
-    """Applies each case's winning report when it is later than the case's entered version.
+def status_view(state: DataFrame) -> DataFrame:
+    """The delivery status each case carries, from a table of cases with their winning report.
 
-    ``cases`` has Case_ID, Distribution_Status and Entered_At (one row per case); ``winners``
-    is ``latest_usable_reports``. Cases without a later report keep their stored status.
+    ``state`` has Case_ID, Case_Status (the stored status), Entered_At and the report fields.
+    A report applies when its Updated_At is later than the case's Entered_At.
     """
-    joined = cases.select("Case_ID", "Distribution_Status", "Entered_At").join(
-        winners, "Case_ID", "left"
-    )
     newer = F.coalesce(F.col("Report_Updated_At") > F.col("Entered_At"), F.lit(False))
-    return joined.select(
+    return state.select(
         "Case_ID",
-        F.when(newer, F.col("Report_Status")).otherwise(F.col("Distribution_Status")).alias(
-            "Distribution_Status"
-        ),
+        F.when(newer, F.col("Report_Status")).otherwise(F.col("Case_Status")).alias("Distribution_Status"),
         F.when(newer, F.lit("report")).otherwise(F.lit("case")).alias("Status_Source"),
         F.when(newer, F.col("Report_Updated_At")).otherwise(F.col("Entered_At")).alias("Status_Since"),
         F.when(newer, F.col("Report_Update_ID")).alias("Last_Update_ID"),
     )
 
 
+def case_status_state(cases: DataFrame, winners: DataFrame | None = None) -> DataFrame:
+    """Cases (Case_ID, Distribution_Status, Entered_At) joined with their winning reports."""
+    base = cases.select("Case_ID", F.col("Distribution_Status").alias("Case_Status"), "Entered_At")
+    if winners is None:
+        return base.select("*", *[F.lit(None).cast(t).alias(f) for f, t in zip(
+            REPORT_FIELDS, ["timestamp", "timestamp", "long", "string"])])
+    return base.join(winners, "Case_ID", "left")
+
+
 def apply_status_updates(cases: DataFrame, reports: DataFrame) -> DataFrame:
-    """Each case with its latest reported delivery status (see ``merge_status``)."""
-    return merge_status(cases, latest_usable_reports(reports))
+    """Each case with its latest reported delivery status (see ``status_view``)."""
+    return status_view(case_status_state(cases, latest_usable_reports(reports)))
 
 
 def quarantine_status_updates(reports: DataFrame, register: DataFrame) -> DataFrame:
