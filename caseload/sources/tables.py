@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from caseload.session import checkpoint_root
+
 BUCKET = "_bucket"
 DEFAULT_BUCKETS = 64
 
@@ -86,6 +88,7 @@ def rewrite_buckets(merged: DataFrame, path: str) -> None:
     ``merged`` is checkpointed to the shared checkpoint folder first, which cuts its lineage to
     the buckets it was read from, so the overwrite never reads its own target.
     """
+    checkpoint_root(merged.sparkSession)
     (
         merged.checkpoint(eager=True)
         .write.mode("overwrite")
