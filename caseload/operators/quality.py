@@ -37,17 +37,24 @@ def check_constraints(cases: DataFrame) -> DataFrame:
     The key counts cases minus distinct Case_IDs after trimming and upper-casing, so that
     'hh-1 ' repeats 'HH-1'. Always 18 rows; zero counts included.
     """
-    aggs = [
-        (F.count(F.lit(1)) - F.count_distinct(F.upper(F.trim(F.col("Case_ID"))))).alias("pk")
-    ]
+    # Counts per normalized key first (partially combined on the map side), then one global
+    # sum over those rows: no Expand of every case for the distinct count.
+    per_key = [F.count(F.lit(1)).alias("_n")]
+    totals = [(F.sum("_n") - F.count("_key")).alias("pk")]
     labels = [("pk", "Case_ID", "primary key")]
     for i, c in enumerate(CASE_COLUMNS):
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"nn{i}"))
+        per_key.append(F.count_if(F.col(c).isNull()).alias(f"nn{i}"))
+        totals.append(F.sum(f"nn{i}").alias(f"nn{i}"))
         labels.append((f"nn{i}", c, "not null"))
     for i, (c, limit) in enumerate(MAX_LENGTHS.items()):
-        aggs.append(F.count_if(F.char_length(F.col(c)) > limit).alias(f"len{i}"))
+        per_key.append(F.count_if(F.char_length(F.col(c)) > limit).alias(f"len{i}"))
+        totals.append(F.sum(f"len{i}").alias(f"len{i}"))
         labels.append((f"len{i}", c, "max length"))
-    return _unpivot(cases.agg(*aggs), labels)
+    keyed = cases.groupBy(F.upper(F.trim(F.col("Case_ID"))).alias("_key")).agg(*per_key)
+    agg = keyed.agg(*totals).select(
+        *[F.coalesce(F.col(a), F.lit(0)).alias(a) for a, _, _ in labels]
+    )
+    return _unpivot(agg, labels)
 
 
 def check_domains(cases: DataFrame, camp_sites: DataFrame) -> DataFrame:
