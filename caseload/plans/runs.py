@@ -10,6 +10,7 @@ one under the run's output folder. The result is an index with one row per writt
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ from caseload.plans.common import cases_from
 from caseload.session import checkpoint_root, workspace
 
 INDEX_SCHEMA = "Output string, Rows bigint, Path string"
+# Output tables of one run that are written at the same time.
+WRITE_CONCURRENCY = 4
 
 # The fifteen monitoring reports, in the order the monitoring SQL asks them.
 MONITORING_REPORTS: list[tuple[str, Callable[[DataFrame], DataFrame]]] = [
@@ -52,11 +55,17 @@ def write_outputs(
     outputs: Iterable[tuple[str, DataFrame]],
     out_dir: str,
     fmt: str = "parquet",
+    concurrency: int = WRITE_CONCURRENCY,
 ) -> DataFrame:
     """Writes each (name, table) under ``out_dir`` (replacing earlier output) and returns the
-    index of written tables with their row counts."""
-    index = []
-    for name, df in outputs:
+    index of written tables with their row counts.
+
+    The tables are independent jobs over inputs the run has already materialized, so up to
+    ``concurrency`` of them are submitted at once; each one is still a distributed job.
+    """
+
+    def write(item: tuple[str, DataFrame]) -> tuple[str, int, str]:
+        name, df = item
         path = os.path.join(out_dir, name)
         writer = df.write.mode("overwrite")
         if fmt == "csv":
@@ -65,7 +74,10 @@ def write_outputs(
         else:
             writer.parquet(path)
             rows = spark.read.parquet(path).count()
-        index.append((name, rows, path))
+        return name, rows, path
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+        index = list(pool.map(write, list(outputs)))
     return spark.createDataFrame(index, INDEX_SCHEMA)
 
 
