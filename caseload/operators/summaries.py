@@ -20,6 +20,8 @@ from caseload.functions.predicates import (
     status_is,
 )
 from caseload.functions.rounding import decimal_tenths, mean_half_up, pct
+from caseload.functions.text import match_key
+from caseload.operators.lookup import broadcast_if_small
 
 SCORE = "Vulnerability_Score"
 SIZE = "Family_Size"
@@ -207,3 +209,31 @@ def cycle_progress(cases: DataFrame) -> DataFrame:
         .withColumn("Rate_Pct", pct(F.col("Distributed"), F.col("Total")))
         .orderBy(F.col("Cycle").asc_nulls_last())
     )
+
+
+def camp_site_coverage(cases: DataFrame, sites: DataFrame) -> DataFrame:
+    """Every camp site with its planned capacity and the households registered, eligible and
+    served there, by Site_ID.
+
+    Camp names are matched without regard to case or spacing, so a site also counts the
+    variant spellings of its name; a site without cases shows zeros. Cases are counted per
+    name key first, so one row per distinct spelling reaches the join, and that side is
+    broadcast only when its row count is small. Capacity_Used_Pct compares registered
+    households with the plan; Distribution_Rate_Pct is served over eligible households.
+    """
+    counts = cases.groupBy(match_key(F.col("Camp")).alias("_key")).agg(
+        _count().alias("Registered_HH"),
+        _count_if(is_eligible()).alias("Eligible_HH"),
+        _count_if(is_eligible() & is_distributed()).alias("Served_HH"),
+    )
+    site_keys = sites.select(
+        "Site_ID", "Camp", "Zone", "Planned_Households", match_key(F.col("Camp")).alias("_key")
+    )
+    joined = site_keys.join(broadcast_if_small(counts), "_key", "left")
+    filled = [F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("Registered_HH", "Eligible_HH", "Served_HH")]
+    return (
+        joined.select("Site_ID", "Camp", "Zone", "Planned_Households", *filled)
+        .withColumn("Capacity_Used_Pct", pct(F.col("Registered_HH"), F.col("Planned_Households")))
+        .withColumn("Distribution_Rate_Pct", pct(F.col("Served_HH"), F.col("Eligible_HH")))
+        .orderBy(F.col("Site_ID").asc_nulls_last(), F.col("Camp").asc_nulls_last())
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from caseload.operators import quality, rules
 from caseload.operators.loading import split_by_constraints
 from caseload.operators.versions import current_cases as reduce_to_current
-from caseload.plans.common import CURRENT_CASES_CTE, cases_from
+from caseload.plans.common import CURRENT_CASES_CTE, cases_from, name_key_sql
 from caseload.schema import CASE_COLUMNS, CASE_REGISTER_SCHEMA
 from caseload.session import workspace
 from caseload.sources.readers import read_camp_sites, read_case_register
@@ -195,17 +195,6 @@ SELECT Case_ID, Eligibility_Status, Distribution_Status, coalesce(
 FROM cases"""
 
 
-# DuckDB (RE2) spelling of the white-space class used by the library: any Unicode white space.
-_WS_RE2 = r"[\t\n\x{0B}\f\r\x{85}\pZ]"
-
-
-def _key_sql(col: str) -> str:
-    return (
-        f"lower(regexp_replace(regexp_replace({col}, '^{_WS_RE2}+|{_WS_RE2}+$', '', 'g'), "
-        f"'{_WS_RE2}+', ' ', 'g'))"
-    )
-
-
 def camp_name_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Camp names matching no known camp, with the known camp they most likely mean."""
     return quality.camp_name_audit(cases_from(spark, data_dir, ["Camp"]), read_camp_sites(spark, data_dir))
@@ -215,7 +204,7 @@ CAMP_NAME_AUDIT_SQL = f"""{_W}
 SELECT u.Camp, u.Cases, s.Camp AS Suggested_Camp, s.Site_ID
 FROM (SELECT Camp, CAST(count(*) AS BIGINT) AS Cases FROM cases
       WHERE Camp IS NOT NULL AND Camp NOT IN (SELECT Camp FROM camp_sites) GROUP BY Camp) u
-LEFT JOIN camp_sites s ON {_key_sql("u.Camp")} = {_key_sql("s.Camp")}
+LEFT JOIN camp_sites s ON {name_key_sql("u.Camp")} = {name_key_sql("s.Camp")}
 ORDER BY u.Cases DESC, u.Camp"""
 
 
@@ -228,7 +217,7 @@ def normalize_case_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _canon_sql(col: str, values: list[str]) -> str:
     whens = " ".join(f"WHEN '{v.lower()}' THEN '{v}'" for v in values)
-    return f"(CASE {_key_sql(col)} {whens} END)"
+    return f"(CASE {name_key_sql(col)} {whens} END)"
 
 
 _CANON = {
@@ -238,7 +227,7 @@ _CANON = {
     "Distribution_Status": ["Distributed", "Pending Distribution", "Delayed", "On Hold", "Not Applicable"],
     "Cycle": ["Cycle 1", "Cycle 2", "Cycle 3", "Cycle 4"],
 }
-_CAMP_CANON = f"(SELECT min(s.Camp) FROM camp_sites s WHERE {_key_sql('s.Camp')} = {_key_sql('c.Camp')})"
+_CAMP_CANON = f"(SELECT min(s.Camp) FROM camp_sites s WHERE {name_key_sql('s.Camp')} = {name_key_sql('c.Camp')})"
 
 NORMALIZE_CASE_VALUES_SQL = f"""{_W}
 SELECT Case_ID, coalesce(camp_c, Camp) AS Camp, Family_Size,

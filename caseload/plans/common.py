@@ -43,3 +43,15 @@ def mean1_sql(tenths_sum: str, count: str) -> str:
         f"CASE WHEN ({count}) <> 0 THEN CAST(sign({tenths_sum}) * ((2 * abs(CAST({tenths_sum} AS BIGINT)) + ({count})) "
         f"// (2 * CAST({count} AS BIGINT))) AS DOUBLE) / 10 END"
     )
+
+
+# DuckDB white space class matching the one the text helpers use in Spark.
+WS_RE2 = r"[\t\n\x{0B}\f\r\x{85}\pZ]"
+
+
+def name_key_sql(col: str) -> str:
+    """DuckDB form of match_key: trimmed, inner white space squashed, lower-cased."""
+    return (
+        f"lower(regexp_replace(regexp_replace({col}, '^{WS_RE2}+|{WS_RE2}+$', '', 'g'), "
+        f"'{WS_RE2}+', ' ', 'g'))"
+    )

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from caseload.operators import sketches, summaries, worklists
-from caseload.plans.common import CURRENT_CASES_CTE, cases_from, mean1_sql, pct_sql
+from caseload.plans.common import CURRENT_CASES_CTE, cases_from, mean1_sql, name_key_sql, pct_sql
 from caseload.schema import CASE_COLUMNS
-from caseload.sources.readers import read_case_register
+from caseload.sources.readers import read_camp_sites, read_case_register
 
 _ALL = ", ".join(CASE_COLUMNS)
 _W = f"WITH {CURRENT_CASES_CTE}"
@@ -329,3 +329,30 @@ def approx_score_quantiles_by_camp(spark: SparkSession, data_dir: str) -> DataFr
     return sketches.approx_score_quantiles_by_camp(
         cases_from(spark, data_dir, ["Camp", "Vulnerability_Score"])
     )
+
+
+# ---------------------------------------------------------------- camp sites
+
+def camp_site_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every camp site's planned capacity against households registered, eligible and served."""
+    cases = cases_from(spark, data_dir, ["Camp", "Eligibility_Status", "Distribution_Status"])
+    return summaries.camp_site_coverage(cases, read_camp_sites(spark, data_dir))
+
+
+CAMP_SITE_COVERAGE_SQL = f"""{_W},
+counts AS (
+  SELECT {name_key_sql("Camp")} AS name_key, count(*) AS Registered_HH,
+         count(*) FILTER (WHERE {_ELIG}) AS Eligible_HH,
+         count(*) FILTER (WHERE {_ELIG} AND Distribution_Status = 'Distributed') AS Served_HH
+  FROM cases GROUP BY 1
+),
+joined AS (
+  SELECT s.Site_ID, s.Camp, s.Zone, s.Planned_Households,
+         CAST(coalesce(c.Registered_HH, 0) AS BIGINT) AS Registered_HH,
+         CAST(coalesce(c.Eligible_HH, 0) AS BIGINT) AS Eligible_HH,
+         CAST(coalesce(c.Served_HH, 0) AS BIGINT) AS Served_HH
+  FROM camp_sites s LEFT JOIN counts c ON {name_key_sql("s.Camp")} = c.name_key
+)
+SELECT *, {pct_sql("Registered_HH", "Planned_Households")} AS Capacity_Used_Pct,
+       {pct_sql("Served_HH", "Eligible_HH")} AS Distribution_Rate_Pct
+FROM joined ORDER BY Site_ID NULLS LAST, Camp NULLS LAST"""

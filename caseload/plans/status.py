@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from caseload.operators import status as ops
-from caseload.plans.common import CURRENT_CASES_CTE, cases_from, pct_sql
+from caseload.plans.common import CURRENT_CASES_CTE, WS_RE2, cases_from, pct_sql
 from caseload.session import workspace
 from caseload.sources.readers import read_case_register, read_status_updates
 from caseload.sources.tables import (
@@ -111,8 +111,7 @@ def apply_status_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-_WS_RE2 = r"[\t\n\x{0B}\f\r\x{85}\pZ]"
-_FOLDED = f"lower(regexp_replace(New_Status, '^{_WS_RE2}+|{_WS_RE2}+$', '', 'g'))"
+_FOLDED = f"lower(regexp_replace(New_Status, '^{WS_RE2}+|{WS_RE2}+$', '', 'g'))"
 _CANON_STATUS = (
     f"CASE {_FOLDED} WHEN 'distributed' THEN 'Distributed' "
     "WHEN 'pending distribution' THEN 'Pending Distribution' WHEN 'delayed' THEN 'Delayed' "

@@ -184,3 +184,24 @@ def test_rollup_adds_up(spark):
     assert total["Households"] == 3 and total["Individuals"] == 7
     assert sum(r["Households"] for r in camps) == 3
     assert any(r["Camp"] is None and not r["Is_Total"] for r in camps)
+
+
+def test_camp_site_coverage_counts_spellings_and_empty_sites(spark):
+    rows = [
+        case(1, camp="Camp Alpha"),
+        case(2, camp="  camp   ALPHA ", status="Delayed"),
+        case(3, camp="Camp Alpha", elig="Not Eligible", status="Not Applicable"),
+        case(4, camp="Camp Nowhere"),
+        case(5, camp=None),
+    ]
+    sites = spark.createDataFrame(
+        [(1, "Camp Alpha", "Zone A", 200), (2, "Camp Beta", "Zone B", 0)],
+        "Site_ID bigint, Camp string, Zone string, Planned_Households int",
+    )
+    got = [r.asDict() for r in summaries.camp_site_coverage(table(spark, rows), sites).collect()]
+    assert [(r["Camp"], r["Registered_HH"], r["Eligible_HH"], r["Served_HH"]) for r in got] == [
+        ("Camp Alpha", 3, 2, 1),
+        ("Camp Beta", 0, 0, 0),
+    ]
+    assert got[0]["Capacity_Used_Pct"] == 1.5 and got[0]["Distribution_Rate_Pct"] == 50.0
+    assert got[1]["Capacity_Used_Pct"] is None and got[1]["Distribution_Rate_Pct"] is None

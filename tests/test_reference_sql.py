@@ -19,7 +19,7 @@ ORDERED = {
     "camp_distribution_rate", "camp_vulnerability", "camp_aid_types", "category_summary",
     "score_bands", "unserved_by_camp_aid", "cycle_progress", "camp_rate_status",
     "camp_gap_severity", "category_mean_scores", "aid_type_totals", "camp_summary",
-    "camp_name_audit", "status_report_latency", "weekly_status_reports",
+    "camp_name_audit", "status_report_latency", "weekly_status_reports", "camp_site_coverage",
 }
 
 
