@@ -7,7 +7,7 @@ absorbed before the shuffle. Rates and means are rounded from exact integer sums
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseload.functions.predicates import (
@@ -211,6 +211,28 @@ def cycle_progress(cases: DataFrame) -> DataFrame:
     )
 
 
+def cycle_over_cycle(cases: DataFrame) -> DataFrame:
+    """Per camp and cycle, the distribution rate of eligible households and its change from
+    the camp's previous cycle, by camp then cycle.
+
+    The window runs over the grouped (camp, cycle) rows, never over cases. Cycles order as
+    text; a NULL cycle has no previous cycle and no change.
+    """
+    grouped = (
+        cases.where(is_eligible())
+        .groupBy("Camp", "Cycle")
+        .agg(_count().alias("Total_Eligible"), _count_if(is_distributed()).alias("Distributed"))
+        .withColumn("Rate_Pct", pct(F.col("Distributed"), F.col("Total_Eligible")))
+    )
+    w = Window.partitionBy(F.col("Camp"), F.col("Cycle").isNull()).orderBy(F.col("Cycle").asc_nulls_last())
+    previous = F.lag("Rate_Pct").over(w)
+    return (
+        grouped.withColumn("Previous_Rate_Pct", previous)
+        .withColumn("Rate_Change", F.round(F.col("Rate_Pct") - F.col("Previous_Rate_Pct"), 1))
+        .orderBy(F.col("Camp").asc_nulls_last(), F.col("Cycle").asc_nulls_last())
+    )
+
+
 def camp_site_coverage(cases: DataFrame, sites: DataFrame) -> DataFrame:
     """Every camp site with its planned capacity and the households registered, eligible and
     served there, by Site_ID.

@@ -316,6 +316,28 @@ SELECT *, {pct_sql("Distributed", "Total")} AS Rate_Pct FROM (
 ORDER BY Cycle NULLS LAST"""
 
 
+def cycle_over_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per camp and cycle, the distribution rate and its change from the previous cycle."""
+    return summaries.cycle_over_cycle(
+        cases_from(spark, data_dir, ["Camp", "Cycle", "Eligibility_Status", "Distribution_Status"])
+    )
+
+
+CYCLE_OVER_CYCLE_SQL = f"""{_W},
+rates AS (
+  SELECT *, {pct_sql("Distributed", "Total_Eligible")} AS Rate_Pct FROM (
+    SELECT Camp, Cycle, CAST(count(*) AS BIGINT) AS Total_Eligible,
+           {_count_if("Distribution_Status = 'Distributed'")} AS Distributed
+    FROM cases WHERE {_ELIG} GROUP BY Camp, Cycle)
+),
+lagged AS (
+  SELECT *, lag(Rate_Pct) OVER (PARTITION BY Camp, Cycle IS NULL ORDER BY Cycle NULLS LAST) AS Previous_Rate_Pct
+  FROM rates
+)
+SELECT *, round(Rate_Pct - Previous_Rate_Pct, 1) AS Rate_Change
+FROM lagged ORDER BY Camp NULLS LAST, Cycle NULLS LAST"""
+
+
 # ---------------------------------------------------------------- approximate summaries
 
 def approx_households_by_camp(spark: SparkSession, data_dir: str) -> DataFrame:

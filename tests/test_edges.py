@@ -205,3 +205,24 @@ def test_camp_site_coverage_counts_spellings_and_empty_sites(spark):
     ]
     assert got[0]["Capacity_Used_Pct"] == 1.5 and got[0]["Distribution_Rate_Pct"] == 50.0
     assert got[1]["Capacity_Used_Pct"] is None and got[1]["Distribution_Rate_Pct"] is None
+
+
+def test_cycle_over_cycle_skips_missing_cycles_and_nulls(spark):
+    rows = [
+        case(1, cycle="Cycle 1"),
+        case(2, cycle="Cycle 1", status="Delayed"),
+        case(3, cycle="Cycle 2"),
+        case(4, cycle="Cycle 4", status="Delayed"),
+        case(5, cycle=None),
+        case(6, cycle="Cycle 1", elig="Not Eligible", status="Not Applicable"),
+    ]
+    got = [
+        (r["Cycle"], r["Rate_Pct"], r["Previous_Rate_Pct"], r["Rate_Change"])
+        for r in summaries.cycle_over_cycle(table(spark, rows)).collect()
+    ]
+    assert got == [
+        ("Cycle 1", 50.0, None, None),
+        ("Cycle 2", 100.0, 50.0, 50.0),
+        ("Cycle 4", 0.0, 100.0, -100.0),
+        (None, 100.0, None, None),
+    ]
