@@ -17,7 +17,8 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf) -> SparkSession:
-    """A session with the settings the jobs assume: AQE on, UI off, UTC, Arrow enabled."""
+    """A session with the settings the jobs assume: AQE on, UI off, UTC, Arrow enabled, and
+    checkpoint files cleaned when no longer referenced."""
     builder = (
         SparkSession.builder.master(master)
         .appName("caseload")
@@ -28,6 +29,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf)
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Checkpointed tables are removed once the job no longer references them.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     for key, value in conf.items():
         builder = builder.config(key.replace("_", "."), value)
