@@ -1,5 +1,5 @@
 """Threshold edges, inconsistent statuses, empty inputs and rounding ties, on small tables
-built here."""
+built here. Every row, including the oddly spelled camp names, is made up for these tests."""
 
 from __future__ import annotations
 
