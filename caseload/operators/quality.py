@@ -94,11 +94,13 @@ def camp_name_audit(cases: DataFrame, camp_sites: DataFrame) -> DataFrame:
     space and ignoring case; NULL when none matches.
     """
     known = broadcast_if_small(camp_sites.select("Camp", "Site_ID"))
+    # Count per stored name first (a hot camp is combined on the map side), so only one row
+    # per distinct spelling reaches the joins.
     unknown = (
         cases.where(F.col("Camp").isNotNull())
-        .join(known.select("Camp"), "Camp", "left_anti")
         .groupBy("Camp")
         .agg(F.count(F.lit(1)).alias("Cases"))
+        .join(known.select("Camp"), "Camp", "left_anti")
     )
     keyed = known.select(
         match_key(F.col("Camp")).alias("_key"),
@@ -106,7 +108,7 @@ def camp_name_audit(cases: DataFrame, camp_sites: DataFrame) -> DataFrame:
         "Site_ID",
     )
     return (
-        unknown.join(F.broadcast(keyed), match_key(unknown["Camp"]) == keyed["_key"], "left")
+        unknown.join(broadcast_if_small(keyed), match_key(unknown["Camp"]) == keyed["_key"], "left")
         .select("Camp", "Cases", "Suggested_Camp", "Site_ID")
         .orderBy(F.col("Cases").desc(), "Camp")
     )
