@@ -66,13 +66,14 @@ def check_domains(cases: DataFrame, camp_sites: DataFrame) -> DataFrame:
     sites = broadcast_if_small(
         camp_sites.select(F.col("Camp").alias("_site_camp")).distinct()
     )
-    flagged = cases.join(sites, cases["Camp"] == sites["_site_camp"], "left")
     lo_size, hi_size = FAMILY_SIZE_RANGE
     lo_score, hi_score = SCORE_RANGE
-    aggs = [
+    # Counts per stored camp name first (a hot camp is combined on the map side); only one row
+    # per distinct spelling meets the site list, and the totals are sums over those rows.
+    per_camp = [
+        F.count(F.lit(1)).alias("_n"),
         F.count_if(~F.col("Family_Size").between(lo_size, hi_size)).alias("size"),
         F.count_if(~F.col("Vulnerability_Score").between(lo_score, hi_score)).alias("score"),
-        F.count_if(F.col("Camp").isNotNull() & F.col("_site_camp").isNull()).alias("camp"),
     ]
     labels = [
         ("size", "Family_Size", "range"),
@@ -80,11 +81,18 @@ def check_domains(cases: DataFrame, camp_sites: DataFrame) -> DataFrame:
         ("camp", "Camp", "vocabulary"),
     ]
     for i, (c, values) in enumerate(VOCABULARIES.items()):
-        aggs.append(F.count_if(~F.col(c).isin(values)).alias(f"voc{i}"))
+        per_camp.append(F.count_if(~F.col(c).isin(values)).alias(f"voc{i}"))
         labels.append((f"voc{i}", c, "vocabulary"))
-    aggs.append(F.count_if(F.col("Registration_Date") > utc_date(F.col("Entered_At"))).alias("reg"))
+    per_camp.append(F.count_if(F.col("Registration_Date") > utc_date(F.col("Entered_At"))).alias("reg"))
     labels.append(("reg", "Registration_Date", "range"))
-    return _unpivot(flagged.agg(*aggs), labels)
+    camps = cases.groupBy("Camp").agg(*per_camp)
+    flagged = camps.join(sites, camps["Camp"] == sites["_site_camp"], "left")
+    unknown = F.when(F.col("Camp").isNotNull() & F.col("_site_camp").isNull(), F.col("_n")).otherwise(0)
+    totals = [
+        F.coalesce(F.sum(unknown if alias == "camp" else F.col(alias)), F.lit(0)).alias(alias)
+        for alias, _, _ in labels
+    ]
+    return _unpivot(flagged.agg(*totals), labels)
 
 
 def camp_name_audit(cases: DataFrame, camp_sites: DataFrame) -> DataFrame:
