@@ -18,7 +18,7 @@ from caseload.functions.predicates import is_eligible
 from caseload.operators import anomaly, features, models, risk, segments
 from caseload.plans.common import CURRENT_CASES_CTE, cases_from
 from caseload.session import checkpoint_root, workspace
-from caseload.sources.tables import overwrite
+from caseload.sources.tables import overwrite, write_csv
 
 _W = f"WITH {CURRENT_CASES_CTE}"
 _CODE_COLUMNS = ["Camp", "Vulnerability_Category", "Aid_Type", "Cycle", "Eligibility_Status"]
@@ -210,7 +210,7 @@ def ml_pattern_detection_into(spark: SparkSession, cases: DataFrame, out_dir: st
     field, replacing earlier output) and the skipped case IDs; returns the table read back."""
     enriched, skipped = detect_patterns(cases)
     table = os.path.join(out_dir, "enriched_cases")
-    enriched.write.mode("overwrite").option("header", "true").csv(table)
+    write_csv(enriched, table)
     overwrite(skipped, os.path.join(out_dir, "skipped_cases"))
     cases.unpersist()
     return spark.read.schema(ENRICHED_SCHEMA).option("header", "true").csv(table)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from caseload.operators import anomaly, features, models, reports, risk, segments, summaries, worklists
 from caseload.plans.common import cases_from
 from caseload.session import checkpoint_root, workspace
+from caseload.sources.tables import write_csv
 
 INDEX_SCHEMA = "Output string, Rows bigint, Path string"
 # Output tables of one run that are written at the same time.
@@ -67,12 +68,11 @@ def write_outputs(
     def write(item: tuple[str, DataFrame]) -> tuple[str, int, str]:
         name, df = item
         path = os.path.join(out_dir, name)
-        writer = df.write.mode("overwrite")
         if fmt == "csv":
-            writer.option("header", "true").csv(path)
+            write_csv(df, path)
             rows = spark.read.option("header", "true").csv(path).count()
         else:
-            writer.parquet(path)
+            df.write.mode("overwrite").parquet(path)
             rows = spark.read.parquet(path).count()
         return name, rows, path
 

@@ -52,6 +52,15 @@ def register_view(spark: SparkSession, path: str, name: str, schema: T.StructTyp
     return df
 
 
+def create_case_table(cases: DataFrame, path: str, name: str) -> DataFrame:
+    """Stores ``cases`` at ``path`` unless a table is already there, and registers the stored
+    table under ``name`` so that users can query it in SQL. An existing table is kept as it is."""
+    spark = cases.sparkSession
+    if not path_exists(spark, path):
+        cases.write.mode("ignore").parquet(path)
+    return register_view(spark, path, name, cases.schema)
+
+
 def overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replaces the table at ``path`` with ``df`` (idempotent for a deterministic ``df``)."""
     writer = df.write.mode("overwrite")
@@ -60,6 +69,18 @@ def overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Non
     writer.parquet(path)
 
 
+def write_csv(df: DataFrame, path: str) -> None:
+    """Replaces the CSV table at ``path`` with ``df``: a header row, NULL as an empty field,
+    and values exactly as stored (Spark's CSV writer trims white space unless told not to)."""
+    (
+        df.write.mode("overwrite")
+        .option("header", "true")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(path)
+    )
+
+
 def with_bucket(df: DataFrame, key: str, buckets: int) -> DataFrame:
     return df.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
 
