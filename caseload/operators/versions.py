@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseload.schema import CASE_COLUMNS
@@ -46,3 +46,44 @@ def current_cases(
     if count_versions:
         select.append("Versions")
     return out.select(*select)
+
+
+def case_history(register: DataFrame) -> DataFrame:
+    """Per household: how many dated versions it has, when the first and latest were entered,
+    its eligibility and delivery status in each, and how often each status changed from one
+    version to the next.
+
+    Exact repeats (same Case_ID and Entered_At) count once and are removed first, by a partial
+    aggregate, so a heavily repeated case is combined on the map side. The window then runs over
+    each household's distinct versions in Entered_At order, and the grouping reuses its
+    partitioning. A change is a version whose status differs (NULL counting as a value) from
+    the previous version's. Rows without Entered_At are not dated versions and are left out.
+    """
+    versions = (
+        register.where(F.col("Entered_At").isNotNull())
+        .select("Case_ID", "Entered_At", "Eligibility_Status", "Distribution_Status")
+        .dropDuplicates(["Case_ID", "Entered_At"])
+    )
+    w = Window.partitionBy("Case_ID").orderBy("Entered_At")
+    has_previous = F.lag("Entered_At").over(w).isNotNull()
+
+    def changed(column: str) -> F.Column:
+        differs = ~F.col(column).eqNullSafe(F.lag(column).over(w))
+        return F.when(has_previous & differs, 1).otherwise(0)
+
+    steps = versions.select(
+        "*",
+        changed("Eligibility_Status").alias("_eligibility_change"),
+        changed("Distribution_Status").alias("_distribution_change"),
+    )
+    return steps.groupBy("Case_ID").agg(
+        F.count(F.lit(1)).alias("Versions"),
+        F.min("Entered_At").alias("First_Entered_At"),
+        F.max("Entered_At").alias("Last_Entered_At"),
+        F.min_by("Eligibility_Status", "Entered_At").alias("First_Eligibility"),
+        F.max_by("Eligibility_Status", "Entered_At").alias("Last_Eligibility"),
+        F.min_by("Distribution_Status", "Entered_At").alias("First_Distribution"),
+        F.max_by("Distribution_Status", "Entered_At").alias("Last_Distribution"),
+        F.sum("_eligibility_change").cast("int").alias("Eligibility_Changes"),
+        F.sum("_distribution_change").cast("int").alias("Distribution_Changes"),
+    )

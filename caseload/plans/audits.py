@@ -11,7 +11,7 @@ import os
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from caseload.operators import quality, rules
+from caseload.operators import quality, rules, versions
 from caseload.operators.loading import split_by_constraints
 from caseload.operators.versions import current_cases as reduce_to_current
 from caseload.plans.common import CURRENT_CASES_CTE, cases_from, name_key_sql
@@ -248,3 +248,35 @@ FROM (SELECT c.*, {_CAMP_CANON} AS camp_c,
              {_canon_sql("Distribution_Status", _CANON["Distribution_Status"])} AS dist_c,
              {_canon_sql("Cycle", _CANON["Cycle"])} AS cyc_c
       FROM cases c)"""
+
+
+# ---------------------------------------------------------------- version history
+
+def case_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per household: versions, first and latest entry, and status changes between versions."""
+    return versions.case_history(read_case_register(spark, data_dir))
+
+
+CASE_HISTORY_SQL = """WITH v AS (
+  SELECT DISTINCT Case_ID, Entered_At, Eligibility_Status, Distribution_Status
+  FROM aid_cases WHERE Entered_At IS NOT NULL
+),
+s AS (
+  SELECT *,
+    CASE WHEN lag(Entered_At) OVER w IS NOT NULL
+          AND Eligibility_Status IS DISTINCT FROM lag(Eligibility_Status) OVER w THEN 1 ELSE 0 END AS ec,
+    CASE WHEN lag(Entered_At) OVER w IS NOT NULL
+          AND Distribution_Status IS DISTINCT FROM lag(Distribution_Status) OVER w THEN 1 ELSE 0 END AS dc,
+    first_value(Eligibility_Status) OVER w_all AS fe, last_value(Eligibility_Status) OVER w_all AS le,
+    first_value(Distribution_Status) OVER w_all AS fd, last_value(Distribution_Status) OVER w_all AS ld
+  FROM v
+  WINDOW w AS (PARTITION BY Case_ID ORDER BY Entered_At),
+         w_all AS (PARTITION BY Case_ID ORDER BY Entered_At
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+)
+SELECT Case_ID, CAST(count(*) AS BIGINT) AS Versions,
+       min(Entered_At) AS First_Entered_At, max(Entered_At) AS Last_Entered_At,
+       any_value(fe) AS First_Eligibility, any_value(le) AS Last_Eligibility,
+       any_value(fd) AS First_Distribution, any_value(ld) AS Last_Distribution,
+       CAST(sum(ec) AS INT) AS Eligibility_Changes, CAST(sum(dc) AS INT) AS Distribution_Changes
+FROM s GROUP BY Case_ID"""

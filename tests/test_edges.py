@@ -226,3 +226,29 @@ def test_cycle_over_cycle_skips_missing_cycles_and_nulls(spark):
         ("Cycle 4", 0.0, 100.0, -100.0),
         (None, 100.0, None, None),
     ]
+
+
+def test_case_history_counts_versions_and_changes(spark):
+    from caseload.operators.versions import case_history
+    from caseload.schema import CASE_REGISTER_SCHEMA
+
+    t = [datetime.datetime(2024, 1, d) for d in (1, 2, 3, 4)]
+
+    def version(i, when, elig, status):
+        return case(i, elig=elig, status=status) + (when,)
+
+    rows = [
+        version(1, t[0], "Pending Review", "On Hold"),
+        version(1, t[0], "Pending Review", "On Hold"),  # an exact repeat
+        version(1, t[1], "Eligible", None),
+        version(1, t[2], "Eligible", "Pending Distribution"),
+        version(1, t[3], "Eligible", "Distributed"),
+        version(1, None, "Not Eligible", "Not Applicable"),  # undated, not a version
+        version(2, t[1], "Eligible", "Distributed"),
+    ]
+    got = {r.Case_ID: r.asDict() for r in case_history(spark.createDataFrame(rows, CASE_REGISTER_SCHEMA)).collect()}
+    one, two = got["HH-1"], got["HH-2"]
+    assert (one["Versions"], one["Eligibility_Changes"], one["Distribution_Changes"]) == (4, 1, 3)
+    assert (one["First_Eligibility"], one["Last_Distribution"]) == ("Pending Review", "Distributed")
+    assert one["First_Entered_At"] == t[0] and one["Last_Entered_At"] == t[3]
+    assert (two["Versions"], two["Eligibility_Changes"], two["Distribution_Changes"]) == (1, 0, 0)
