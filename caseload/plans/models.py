@@ -189,16 +189,12 @@ def detect_patterns(
     kept = cases.where(required)
     skipped = cases.where(~required).select("Case_ID")
 
-    scores = models.anomaly_scores(kept, seed=seed)
+    scores, clusters, split, model = models.fit_case_models(kept, seed=seed)
     flagged = anomaly.flag_anomalies(kept.join(scores, "Case_ID", "left"), contamination)
-
-    clusters = models.cluster_cases(kept, seed=seed)
     clustered = flagged.join(clusters, "Case_ID", "left")
     labels = segments.label_clusters(segments.cluster_profiles(clustered))
     labelled = segments.attach_cluster_labels(clustered, labels)
 
-    split = features.train_test_split(features.delay_training_set(kept)).checkpoint(eager=True)
-    model = models.fit_delay_model(split)
     probs = models.delay_probabilities(model, split).select("Case_ID", "Delay_Probability")
     scored = risk.risk_levels(probs)
     enriched = risk.enrich_cases(labelled, scored)

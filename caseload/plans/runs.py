@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseload.operators import anomaly, features, models, reports, risk, segments, summaries, worklists
+from caseload.operators import anomaly, models, reports, risk, segments, summaries, worklists
 from caseload.plans.common import cases_from
 from caseload.session import checkpoint_root, workspace
 from caseload.sources.tables import write_csv
@@ -164,13 +164,10 @@ def dashboard_tables(cases: DataFrame, seed: int = 42) -> list[tuple[str, DataFr
         ("category_mean_scores", reports.category_mean_scores(cases)),
         ("aid_type_totals", reports.aid_type_totals(cases)),
     ]
-    scores = models.anomaly_scores(cases, seed=seed)
+    scores, clusters, split, model = models.fit_case_models(cases, seed=seed)
     flagged = anomaly.flag_anomalies(cases.join(scores, "Case_ID", "left"))
-    clusters = models.cluster_cases(cases, seed=seed)
     clustered = flagged.join(clusters, "Case_ID", "left")
     profiles = segments.cluster_profiles(clustered.where(F.col("Cluster").isNotNull()))
-    split = features.train_test_split(features.delay_training_set(cases)).checkpoint(eager=True)
-    model = models.fit_delay_model(split)
     probs = models.delay_probabilities(model, split).select("Case_ID", "Delay_Probability")
     results = clustered.join(probs, "Case_ID", "left")
     importances = spark.createDataFrame(models.feature_importances(model), "Feature string, Importance double")
