@@ -259,3 +259,25 @@ def camp_site_coverage(cases: DataFrame, sites: DataFrame) -> DataFrame:
         .withColumn("Distribution_Rate_Pct", pct(F.col("Served_HH"), F.col("Eligible_HH")))
         .orderBy(F.col("Site_ID").asc_nulls_last(), F.col("Camp").asc_nulls_last())
     )
+
+
+def zone_summary(cases: DataFrame, sites: DataFrame) -> DataFrame:
+    """Per operational zone of the camp sites: sites, planned households, and households
+    registered, eligible and served there, with capacity used and distribution rate, by zone.
+
+    Built on ``camp_site_coverage``, so it groups one row per site, never cases.
+    """
+    per_site = camp_site_coverage(cases, sites)
+    return (
+        per_site.groupBy("Zone")
+        .agg(
+            F.count(F.lit(1)).alias("Sites"),
+            F.sum(F.col("Planned_Households").cast("long")).alias("Planned_Households"),
+            F.sum("Registered_HH").alias("Registered_HH"),
+            F.sum("Eligible_HH").alias("Eligible_HH"),
+            F.sum("Served_HH").alias("Served_HH"),
+        )
+        .withColumn("Capacity_Used_Pct", pct(F.col("Registered_HH"), F.col("Planned_Households")))
+        .withColumn("Distribution_Rate_Pct", pct(F.col("Served_HH"), F.col("Eligible_HH")))
+        .orderBy(F.col("Zone").asc_nulls_last())
+    )

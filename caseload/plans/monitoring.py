@@ -378,3 +378,21 @@ joined AS (
 SELECT *, {pct_sql("Registered_HH", "Planned_Households")} AS Capacity_Used_Pct,
        {pct_sql("Served_HH", "Eligible_HH")} AS Distribution_Rate_Pct
 FROM joined ORDER BY Site_ID NULLS LAST, Camp NULLS LAST"""
+
+
+def zone_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Households registered, eligible and served per operational zone, against planned capacity."""
+    cases = cases_from(spark, data_dir, ["Camp", "Eligibility_Status", "Distribution_Status"])
+    return summaries.zone_summary(cases, read_camp_sites(spark, data_dir))
+
+
+ZONE_SUMMARY_SQL = f"""WITH per_site AS ({CAMP_SITE_COVERAGE_SQL})
+SELECT *, {pct_sql("Registered_HH", "Planned_Households")} AS Capacity_Used_Pct,
+       {pct_sql("Served_HH", "Eligible_HH")} AS Distribution_Rate_Pct
+FROM (SELECT Zone, CAST(count(*) AS BIGINT) AS Sites,
+             CAST(sum(Planned_Households) AS BIGINT) AS Planned_Households,
+             CAST(sum(Registered_HH) AS BIGINT) AS Registered_HH,
+             CAST(sum(Eligible_HH) AS BIGINT) AS Eligible_HH,
+             CAST(sum(Served_HH) AS BIGINT) AS Served_HH
+      FROM per_site GROUP BY Zone)
+ORDER BY Zone NULLS LAST"""
