@@ -281,3 +281,25 @@ def zone_summary(cases: DataFrame, sites: DataFrame) -> DataFrame:
         .withColumn("Distribution_Rate_Pct", pct(F.col("Served_HH"), F.col("Eligible_HH")))
         .orderBy(F.col("Zone").asc_nulls_last())
     )
+
+
+def registration_trend(cases: DataFrame) -> DataFrame:
+    """Per camp and registration month: households registered and those of them eligible, with
+    the camp's running total of registered households, by camp then month.
+
+    The running total is a window over the grouped (camp, month) rows, never over cases. Cases
+    without a registration date form their own NULL month, which has no running total.
+    """
+    month = F.trunc(F.col("Registration_Date"), "month").alias("Month")
+    grouped = cases.groupBy("Camp", month).agg(
+        _count().alias("Registered_HH"), _count_if(is_eligible()).alias("Eligible_HH")
+    )
+    w = (
+        Window.partitionBy(F.col("Camp"), F.col("Month").isNull())
+        .orderBy(F.col("Month"))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    running = F.when(F.col("Month").isNotNull(), F.sum("Registered_HH").over(w)).cast("long")
+    return grouped.withColumn("Cumulative_HH", running).orderBy(
+        F.col("Camp").asc_nulls_last(), F.col("Month").asc_nulls_last()
+    )

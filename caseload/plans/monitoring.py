@@ -396,3 +396,22 @@ FROM (SELECT Zone, CAST(count(*) AS BIGINT) AS Sites,
              CAST(sum(Served_HH) AS BIGINT) AS Served_HH
       FROM per_site GROUP BY Zone)
 ORDER BY Zone NULLS LAST"""
+
+
+def registration_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Households newly registered per camp and month, with each camp's running total."""
+    return summaries.registration_trend(
+        cases_from(spark, data_dir, ["Camp", "Registration_Date", "Eligibility_Status"])
+    )
+
+
+REGISTRATION_TREND_SQL = f"""{_W},
+grouped AS (
+  SELECT Camp, CAST(date_trunc('month', Registration_Date) AS DATE) AS Month,
+         CAST(count(*) AS BIGINT) AS Registered_HH, {_count_if(_ELIG)} AS Eligible_HH
+  FROM cases GROUP BY 1, 2
+)
+SELECT *, CASE WHEN Month IS NOT NULL THEN CAST(sum(Registered_HH) OVER (
+         PARTITION BY Camp, Month IS NULL ORDER BY Month
+         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) END AS Cumulative_HH
+FROM grouped ORDER BY Camp NULLS LAST, Month NULLS LAST"""

@@ -252,3 +252,26 @@ def test_case_history_counts_versions_and_changes(spark):
     assert (one["First_Eligibility"], one["Last_Distribution"]) == ("Pending Review", "Distributed")
     assert one["First_Entered_At"] == t[0] and one["Last_Entered_At"] == t[3]
     assert (two["Versions"], two["Eligibility_Changes"], two["Distribution_Changes"]) == (1, 0, 0)
+
+
+def test_registration_trend_running_total(spark):
+    def registered(i, day, elig="Eligible"):
+        row = list(case(i, elig=elig))
+        row[8] = day
+        return tuple(row)
+
+    rows = [
+        registered(1, datetime.date(2024, 1, 5)),
+        registered(2, datetime.date(2024, 1, 31), elig="Not Eligible"),
+        registered(3, datetime.date(2024, 3, 1)),
+        registered(4, None),
+    ]
+    got = [
+        (r["Month"], r["Registered_HH"], r["Eligible_HH"], r["Cumulative_HH"])
+        for r in summaries.registration_trend(table(spark, rows)).collect()
+    ]
+    assert got == [
+        (datetime.date(2024, 1, 1), 2, 1, 2),
+        (datetime.date(2024, 3, 1), 1, 1, 3),
+        (None, 1, 1, None),
+    ]
