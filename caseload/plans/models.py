@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from caseload.functions.predicates import is_eligible
 from caseload.operators import anomaly, features, models, risk, segments
 from caseload.plans.common import CURRENT_CASES_CTE, cases_from
 from caseload.session import checkpoint_root, workspace
