@@ -160,3 +160,38 @@ def normalize_case_values(cases: DataFrame, camp_sites: DataFrame) -> DataFrame:
         else:
             out_cols.append(F.col(name))
     return joined.select(*out_cols, unmatched.cast("int").alias("Unmatched"))
+
+
+def repeat_registration_check(cases: DataFrame) -> DataFrame:
+    """Groups of households that may be one family registered more than once: the same camp
+    (ignoring case and spacing), family size, vulnerability category and registration date
+    under different Case_IDs.
+
+    Each group with more than one household is reported once, with its size and the smallest
+    and largest Case_ID as examples for review; no pairs are formed and no group's IDs are
+    gathered. Cases missing any of the four attributes are not compared. Largest groups first.
+    """
+    keys = [
+        match_key(F.col("Camp")).alias("Camp_Key"),
+        F.col("Family_Size"),
+        F.col("Vulnerability_Category"),
+        F.col("Registration_Date"),
+    ]
+    complete = cases.where(
+        F.col("Camp").isNotNull()
+        & F.col("Family_Size").isNotNull()
+        & F.col("Vulnerability_Category").isNotNull()
+        & F.col("Registration_Date").isNotNull()
+    )
+    return (
+        complete.groupBy(*keys)
+        .agg(
+            F.count(F.lit(1)).alias("Households"),
+            F.min("Case_ID").alias("First_Case_ID"),
+            F.max("Case_ID").alias("Last_Case_ID"),
+        )
+        .where(F.col("Households") > 1)
+        .orderBy(
+            F.col("Households").desc(), "Camp_Key", "Family_Size", "Vulnerability_Category", "Registration_Date"
+        )
+    )

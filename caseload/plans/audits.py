@@ -280,3 +280,25 @@ SELECT Case_ID, CAST(count(*) AS BIGINT) AS Versions,
        any_value(fd) AS First_Distribution, any_value(ld) AS Last_Distribution,
        CAST(sum(ec) AS INT) AS Eligibility_Changes, CAST(sum(dc) AS INT) AS Distribution_Changes
 FROM s GROUP BY Case_ID"""
+
+
+# ---------------------------------------------------------------- repeat registrations
+
+def repeat_registration_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Households sharing camp, size, category and registration date under different IDs."""
+    cases = cases_from(
+        spark, data_dir, ["Camp", "Family_Size", "Vulnerability_Category", "Registration_Date"]
+    )
+    return quality.repeat_registration_check(cases)
+
+
+REPEAT_REGISTRATION_CHECK_SQL = f"""{_W}
+SELECT * FROM (
+  SELECT {name_key_sql("Camp")} AS Camp_Key, Family_Size, Vulnerability_Category, Registration_Date,
+         CAST(count(*) AS BIGINT) AS Households, min(Case_ID) AS First_Case_ID, max(Case_ID) AS Last_Case_ID
+  FROM cases
+  WHERE Camp IS NOT NULL AND Family_Size IS NOT NULL AND Vulnerability_Category IS NOT NULL
+    AND Registration_Date IS NOT NULL
+  GROUP BY 1, 2, 3, 4
+) WHERE Households > 1
+ORDER BY Households DESC, Camp_Key, Family_Size, Vulnerability_Category, Registration_Date"""

@@ -275,3 +275,19 @@ def test_registration_trend_running_total(spark):
         (datetime.date(2024, 3, 1), 1, 1, 3),
         (None, 1, 1, None),
     ]
+
+
+def test_repeat_registration_groups_spelling_variants(spark):
+    from caseload.operators.quality import repeat_registration_check
+
+    rows = [
+        case(1, size=5, camp="Camp Alpha"),
+        case(2, size=5, camp=" camp  alpha"),
+        case(3, size=5, camp="Camp Alpha"),
+        case(4, size=6, camp="Camp Alpha"),
+        case(5, size=None, camp="Camp Alpha"),
+    ]
+    got = [r.asDict() for r in repeat_registration_check(table(spark, rows)).collect()]
+    assert [(r["Camp_Key"], r["Family_Size"], r["Households"], r["First_Case_ID"], r["Last_Case_ID"]) for r in got] == [
+        ("camp alpha", 5, 3, "HH-1", "HH-3"),
+    ]

@@ -20,7 +20,7 @@ ORDERED = {
     "score_bands", "unserved_by_camp_aid", "cycle_progress", "camp_rate_status",
     "camp_gap_severity", "category_mean_scores", "aid_type_totals", "camp_summary",
     "camp_name_audit", "status_report_latency", "weekly_status_reports", "camp_site_coverage",
-    "cycle_over_cycle", "zone_summary", "registration_trend",
+    "cycle_over_cycle", "zone_summary", "registration_trend", "repeat_registration_check",
 }
 
 
