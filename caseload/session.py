@@ -39,16 +39,27 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf)
     return spark
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder; set one under the warehouse only when none is configured."""
-    root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
+def shared_root(spark: SparkSession) -> str:
+    """The shared folder named by ``spark.checkpoint.dir``, as given; where it is unset, a folder
+    under the warehouse."""
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_KEY, None) or context.getConf().get(CHECKPOINT_KEY)
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
         root = warehouse.rstrip("/") + "/_caseload_checkpoints"
-        spark.conf.set(CHECKPOINT_KEY, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return _strip_file_scheme(root)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
+    return root.rstrip("/")
+
+
+def fresh_folder(spark: SparkSession, job: str) -> str:
+    """A new folder under the shared root, for tables that one run of a job writes."""
+    return f"{shared_root(spark)}/caseload/{job}-{uuid.uuid4().hex}"
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared root without a ``file:`` scheme."""
+    return _strip_file_scheme(shared_root(spark))
 
 
 def _strip_file_scheme(path: str) -> str:
