@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from caseload.session import fresh_folder
 
-_SPACE = r"[\x20\x09-\x0D]+"
+_SPACE, _BLANK = r"[\x20\x09-\x0D]+", " \t\x0b\x0c\r"
 _VARIABLE = "<*>"
 
 
@@ -34,20 +34,24 @@ def drop_template_lines(
     """
     spark = documents.sparkSession
     row_key = F.xxhash64("doc_id", "text")
-    line = F.regexp_replace(F.trim(F.regexp_replace("line", _SPACE, " ")), r"[^ ]*[0-9][^ ]*", _VARIABLE)
+    # Few lines have digits, and only those need the slower expression.
+    constant = F.when(F.col("line").rlike("[0-9]"), F.regexp_replace("line", r"[^\x20\x09-\x0D]*[0-9][^\x20\x09-\x0D]*", _VARIABLE))
     lines = (
         documents.select(row_key.alias("row"), "doc_id", F.posexplode(F.split("text", "\n", -1)).alias("at", "line"))
-        .select("row", "doc_id", "at", F.split(line, " ").alias("tokens"))
+        .withColumn("line", F.btrim(F.coalesce(constant, "line"), F.lit(_BLANK)))
+        .select("row", "doc_id", "at", F.split("line", _SPACE).alias("tokens"))
         .where(F.size("tokens") >= min_tokens)
         .withColumn("leaf", F.xxhash64(F.size("tokens"), F.slice("tokens", 1, leading_tokens)))
     )
     shared = (
         lines.select("leaf", "row").distinct().groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf")
     )
+    # Stored before the join, so that Spark knows its size and shuffles no text where it is small.
     path = fresh_folder(spark, "line_templates")
-    lines.join(shared, "leaf", "left_semi").distinct().write.parquet(path)
+    shared.write.parquet(f"{path}/leaves")
+    lines.join(spark.read.parquet(f"{path}/leaves"), "leaf", "left_semi").distinct().write.parquet(f"{path}/lines")
 
-    tokens = spark.read.parquet(path).select("leaf", "row", "doc_id", "at", F.posexplode("tokens").alias("place", "token"))
+    tokens = spark.read.parquet(f"{path}/lines").select("leaf", "row", "doc_id", "at", F.posexplode("tokens").alias("place", "token"))
     constants = (
         tokens.where(F.col("token") != _VARIABLE)
         .groupBy("leaf", "place", "token")
@@ -62,9 +66,8 @@ def drop_template_lines(
         .agg(F.bit_xor(part).alias("template"), F.avg(F.col("constant").isNotNull().cast("int")).alias("share"))
         .where(F.col("share") >= min_constant)
     )
-    stored = f"{path}-templates"
-    templates.select("leaf", "template", "row", "doc_id", "at").write.parquet(stored)
-    templates = spark.read.parquet(stored)
+    templates.select("leaf", "template", "row", "doc_id", "at").write.parquet(f"{path}/templates")
+    templates = spark.read.parquet(f"{path}/templates")
     recurring = (
         templates.groupBy("leaf", "template", "row")
         .agg(F.min("doc_id").alias("doc_id"))

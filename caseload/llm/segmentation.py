@@ -53,7 +53,8 @@ class Segmenter:
         # Beginnings of pieces: where none fits, no longer piece does.
         self.begun = {piece[:end] for piece in self.pieces for end in range(1, len(piece) + 1)}
         self.worst = -float(self.model.get_piece_size())
-        self.words: dict[str, list[Segmentation]] = {}
+        # Of each word: best score, cost of the second choice, ids of the best, (cost, ids) of all.
+        self.words: dict[str, tuple[float, float, bytes, list[tuple[float, bytes]]]] = {}
 
     def _uncovered(self, character: str) -> tuple[int, ...]:
         data = character.encode("utf-8", "replace")
@@ -90,28 +91,32 @@ class Segmenter:
 
     def segment(self, text: str | None) -> list[tuple[float, np.ndarray]]:
         """The best segmentations of a whole text as (score, ids), best first."""
-        words = _WORD.findall(self.model.normalize(text or ""))
-        if len(self.words) > _CACHED_WORDS:
-            self.words.clear()
+        words, known = _WORD.findall(self.model.normalize(text or "")), self.words
+        if len(known) > _CACHED_WORDS:
+            known.clear()
         for word in words:
-            if word not in self.words:
-                self.words[word] = self.search(word)
-        choices = [self.words[word] for word in words]
-        ids = [c[0][1] for c in choices]
-        total = sum(c[0][0] for c in choices)
+            if word not in known:
+                found = self.search(word)
+                choices = [(found[0][0] - score, np.array(ids, "<i4").tobytes()) for score, ids in found]
+                known[word] = found[0][0], choices[1][0] if len(choices) > 1 else np.inf, choices[0][1], choices
+        entries = list(map(known.__getitem__, words))
+        total = sum([e[0] for e in entries])
+        parts = [e[2] for e in entries]
         # The n best change only the n - 1 words whose second choice costs least.
-        open_words = ((c[0][0] - c[1][0], at) for at, c in enumerate(choices) if len(c) > 1)
+        costs = np.array([e[1] for e in entries])
+        easiest = np.argsort(costs, kind="stable") if len(costs) < self.n else np.argpartition(costs, self.n - 2)
         changes: list[tuple[float, tuple[tuple[int, int], ...]]] = [(0.0, ())]
-        for _, at in nsmallest(self.n - 1, open_words):
-            options = [(choices[at][0][0] - score, k) for k, (score, _) in enumerate(choices[at])]
+        for at in easiest[: self.n - 1].tolist() if self.n > 1 else []:
+            options = [(cost, k) for k, (cost, _) in enumerate(entries[at][3])]
             changes = nsmallest(
                 self.n, ((cost + more, (*made, (at, k)) if k else made) for cost, made in changes for more, k in options)
             )
         out = []
         for cost, made in changes:
-            changed = dict(made)
-            parts = ids if not made else [choices[at][changed[at]][1] if at in changed else own for at, own in enumerate(ids)]
-            out.append((total - cost, np.fromiter((i for part in parts for i in part), np.int32)))
+            own = parts.copy() if made else parts
+            for at, k in made:
+                own[at] = entries[at][3][k][1]
+            out.append((total - cost, np.frombuffer(b"".join(own), "<i4")))
         return out
 
 
