@@ -13,7 +13,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from heapq import heappop, heappush, nsmallest
+from heapq import nsmallest
 
 import numpy as np
 import pandas as pd
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-_CACHED_WORDS = 200_000
+_CACHED_WORDS = 400_000
 
 Segmentation = tuple[float, tuple[int, ...]]
 
@@ -79,14 +79,16 @@ class Segmenter:
                 arcs[start + 1].append((start, self.worst, self._uncovered(character)))
                 best[start + 1] = max(best[start + 1], best[start] + self.worst)
         # Each entry: minus the best total through it, the ids behind it, its place, their score.
+        # Totals are exact and no segmentation is in two entries, so the n first entries suffice.
         agenda, found = [(-best[-1], (), len(word), 0.0)], []
         while agenda and len(found) < self.n:
-            _, ids, place, score = heappop(agenda)
+            _, ids, place, score = agenda.pop(0)
             if not place:
                 found.append((score, ids))
                 continue
-            for start, arc, own in arcs[place]:
-                heappush(agenda, (-(best[start] + arc + score), own + ids, start, arc + score))
+            agenda += [(-(best[start] + arc + score), own + ids, start, arc + score) for start, arc, own in arcs[place]]
+            agenda.sort()
+            del agenda[self.n - len(found) :]
         return found
 
     def segment(self, text: str | None) -> list[tuple[float, np.ndarray]]:

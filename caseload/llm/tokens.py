@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterable
 from functools import lru_cache
 
@@ -18,9 +19,12 @@ import numpy as np
 # Characters with the Unicode property White_Space.
 _SPACE = "\t-\r \x85\xa0  -     　"
 _CHUNK = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-# One space and Latin letters: a single word to the model, whatever the splitting rules.
-_PLAIN_WORD = re.compile(" [A-Za-zÀ-ÖØ-öø-ɏ]+")
-_CACHED_CHUNKS = 300_000
+# A line feed, a word of Latin letters with its space, and marks other than apostrophes: whatever
+# of them a chunk has, the splitting rules part them there and nowhere else.
+_PARTS = re.compile("(\n?)( ?[A-Za-zÀ-ÖØ-öø-ɏ]+|)([!-&(-/:-@\\[-`{-~]*)")
+_CACHED_CHUNKS = 500_000
+# How byte-level vocabularies write a space.
+SPACE_LETTER = "Ġ"
 
 
 def default_tokenizer_file() -> str:
@@ -40,6 +44,7 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.typecode = "H" if self.dtype.itemsize == 2 else "I"
         with open(tokenizer_file, encoding="utf-8") as file:
             rules = json.load(file)
         split = rules.get("pre_tokenizer") or {}
@@ -49,8 +54,8 @@ class TextEncoder:
             and split.get("use_regex", True)
             and not split.get("add_prefix_space", True)
         )
-        self.chunks: dict[str, bytes] = {}
         self.letters = _byte_letters()
+        self.chunks = _Chunks(self)
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         texts = [t or "" for t in texts]
@@ -63,24 +68,34 @@ class TextEncoder:
         return [np.array(e.ids, self.dtype).tobytes() for e in found]
 
     def _encode_by_chunk(self, text: str) -> bytes:
-        chunks, known = _CHUNK.findall(text), self.chunks
-        try:
-            return b"".join(map(known.__getitem__, chunks))
-        except KeyError:
-            pass
-        if len(known) > _CACHED_CHUNKS:
-            known.clear()
-        new = [c for c in dict.fromkeys(chunks) if c not in known]
-        rest = []
-        for chunk in new:
-            if _PLAIN_WORD.fullmatch(chunk):
-                word = chunk.encode().decode("latin-1").translate(self.letters)
-                ids = [token.id for token in self.tokenizer.model.tokenize(word)]
-                known[chunk] = np.array(ids, self.dtype).tobytes()
-            else:
-                rest.append(chunk)
-        known.update(zip(rest, self._encode_whole(rest), strict=True))
-        return b"".join(map(known.__getitem__, chunks))
+        if len(self.chunks) > _CACHED_CHUNKS:
+            self.chunks.clear()
+        return b"".join(map(self.chunks.__getitem__, _CHUNK.findall(text)))
+
+    def encode_chunk(self, chunk: str) -> bytes:
+        match = _PARTS.fullmatch(chunk)
+        if not match:
+            return self._encode_whole([chunk])[0]
+        parts = [part for part in match.groups() if part]
+        if len(parts) > 1:
+            return b"".join([self.chunks[part] for part in parts])
+        if chunk.isascii() and chunk[0] == " ":
+            letters = SPACE_LETTER + chunk[1:]
+        else:
+            letters = chunk.encode().decode("latin-1").translate(self.letters)
+        return array(self.typecode, [token.id for token in self.tokenizer.model.tokenize(letters)]).tobytes()
+
+
+class _Chunks(dict):
+    """Ids of chunks, encoded when first asked for."""
+
+    def __init__(self, encoder: TextEncoder):
+        super().__init__()
+        self.encoder = encoder
+
+    def __missing__(self, chunk: str) -> bytes:
+        ids = self[chunk] = self.encoder.encode_chunk(chunk)
+        return ids
 
 
 def _byte_letters() -> dict[int, int]:
