@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,7 +53,15 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the corpus as token-id files and reports each document as read back from them."""
     path = fresh_folder(spark, "token_files")
     write_token_files(_documents(spark, data_dir), path, default_tokenizer_file())
-    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", _ids_crc32("ids").alias("ids_crc32"))
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("ids")
+            data, ends = ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy()
+            sums = [zlib.crc32(data[a:b].data) for a, b in zip(ends[:-1], ends[1:], strict=True)]
+            yield batch.drop_columns("ids").append_column("ids_crc32", pa.array(sums, pa.int64()))
+
+    return read_token_files(spark, path).mapInArrow(digest, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def line_frequency_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

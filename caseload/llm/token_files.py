@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,25 +29,32 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_
     columns are ignored.
     """
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, place = text_encoder(tokenizer_file), 0
         end = np.array([end_id], encoder.dtype).tobytes()
         for batch in batches:
             for at in range(0, len(batch), 500):
-                rows = batch.iloc[at : at + 500]
-                ids = [np.frombuffer(x + end, encoder.dtype).astype(np.int32) for x in encoder.encode(rows.text)]
-                counts = np.array([len(x) for x in ids], np.int64)
-                starts = place + np.cumsum(counts) - counts
-                place += int(counts.sum())
-                yield pd.DataFrame(
-                    {"doc_id": rows.doc_id.values, "part": TaskContext.get().partitionId(), "place": starts, "n_tokens": counts, "ids": ids}
+                rows = batch.slice(at, 500)
+                ids = [x + end for x in encoder.encode(rows.column("text").to_pylist())]
+                counts = np.array([len(x) // encoder.dtype.itemsize for x in ids], np.int64)
+                ends = np.cumsum(counts)
+                values = np.frombuffer(b"".join(ids), encoder.dtype).astype(np.int32)
+                yield pa.record_batch(
+                    {
+                        "doc_id": rows.column("doc_id"),
+                        "part": np.full(len(rows), TaskContext.get().partitionId(), np.int32),
+                        "place": place + ends - counts,
+                        "n_tokens": counts,
+                        "ids": pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), values),
+                    }
                 )
+                place += int(ends[-1])
 
     (
         documents.select(F.col("doc_id").cast("long"), "text")
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id", "text")
-        .mapInPandas(encode, "doc_id long, part int, place long, n_tokens long, ids array<int>")
+        .mapInArrow(encode, "doc_id long, part int, place long, n_tokens long, ids array<int>")
         .write.option("compression", "zstd")
         .option("orc.stripe.size", str(STRIPE_BYTES))
         .option("orc.create.index", "true")
