@@ -1,7 +1,7 @@
 """Near duplicates: documents whose sets of word n-grams reach a Jaccard similarity.
 
-Two sets that are similar enough share a shingle among their first few, in any fixed order of
-shingles (the prefix filter). The order here puts shingles of few documents first, so a passage
+Two sets that are similar enough share some shingles among their first ones, in any fixed order
+of shingles (the prefix filter; the longer the prefixes, the more they must share). The order here puts shingles of few documents first, so a passage
 that many documents quote brings them together only if they consist of it. Sets with the same
 prefix and size form one group; groups meet on the shingles of their prefixes, pairs of groups
 are filtered by size and by the places of the shared shingle, and the members of those that
@@ -101,6 +101,11 @@ def _document_counts(documents: DataFrame, n: int) -> np.ndarray:
     return out.reshape(-1)
 
 
+def _least_shared(size: Column | int) -> Column | int:
+    """How many shingles the prefixes of two similar sets share at least, the smaller of ``size``."""
+    return 1 + (F.floor(size / 12) if isinstance(size, Column) else size // 12)
+
+
 def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
 
@@ -121,7 +126,7 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
                 hashes = shingles(text)
                 size = len(hashes)
                 order = np.lexsort((hashes, ranks[_cells(hashes)]))
-                prefix = hashes[order[: size - -(-percent * size // 100) + 1]] if size else hashes
+                prefix = hashes[order[: size - -(-percent * size // 100) + _least_shared(size)]] if size else hashes
                 whole = np.bitwise_xor.reduce(hashes * np.uint64(_MULTIPLIER)) ^ hashes.sum(dtype=np.uint64) if size else np.uint64(0)
                 found.append((size, whole.astype(np.int64), prefix.view(np.int64)))
             yield pd.DataFrame(found, columns=["size", "content", "prefix"]).assign(doc_id=batch.doc_id.values, row=batch.row.values)
@@ -138,27 +143,39 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
     )
     members.write.parquet(f"{path}/members")
     members = spark.read.parquet(f"{path}/members")
-    postings = (
-        members.groupBy("group", "size").agg(F.first("prefix").alias("prefix"))
-        .select("group", "size", F.posexplode("prefix").alias("place", "token"))
+    groups = members.groupBy("group", "size").agg(F.first("prefix").alias("prefix"))
+
+    # Only groups that share enough of their prefix with others can have partners. One shuffle by
+    # shingle serves both the search for shared ones and the look-up of their groups.
+    tokens = groups.select("group", "size", F.explode("prefix").alias("token")).repartition("token")
+    shared = tokens.groupBy("token").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most")
+    smallest_partner = F.ceil(F.col("size") * percent / 100)
+    open_groups = (
+        tokens.join(shared.select("token"), "token", "left_semi")
+        .groupBy("group", "size")
+        .count()
+        .where(F.col("count") >= _least_shared(smallest_partner))
+        .select("group")
+    )
+    open_groups.write.parquet(f"{path}/open_groups")
+    open_groups = spark.read.parquet(f"{path}/open_groups")
+    groups.join(open_groups, "group", "left_semi").select("group", "size", F.posexplode("prefix").alias("place", "token")).write.parquet(
+        f"{path}/postings"
     )
-    shared = postings.groupBy("token").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most")
-    postings.join(shared.select("token"), "token", "left_semi").write.parquet(f"{path}/postings")
     postings = spark.read.parquet(f"{path}/postings")
 
-    # Only members that may have a partner need their whole sets.
+    # And only their members need whole sets.
     several = members.groupBy("group").count().where("count > 1").select("group")
-    involved = members.join(postings.select("group").union(several).distinct(), "group", "left_semi")
-    chosen = documents.select(F.xxhash64("doc_id", "text").alias("row"), "text").join(involved.select("row", "content", "group"), "row")
+    involved = members.join(open_groups.union(several).distinct(), "group", "left_semi").select("row", "content")
+    involved.write.parquet(f"{path}/involved")
+    chosen = documents.select(F.xxhash64("doc_id", "text").alias("row"), "text").join(spark.read.parquet(f"{path}/involved"), "row")
 
     def whole_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingles = Shingler(n)
         for batch in batches:
-            yield batch[["content", "group"]].assign(hashes=[shingles(text).tobytes() for text in batch.text])
+            yield batch[["content"]].assign(hashes=[shingles(text).tobytes() for text in batch.text])
 
-    chosen.mapInPandas(whole_sets, "content long, group long, hashes binary").dropDuplicates(["content"]).write.parquet(
-        f"{path}/whole"
-    )
+    chosen.mapInPandas(whole_sets, "content long, hashes binary").write.parquet(f"{path}/whole")
     whole = spark.read.parquet(f"{path}/whole")
 
     def similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -207,7 +224,12 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
     x, y = lists.alias("x"), lists.alias("y")
     ordered = F.struct("x.size", "x.content") < F.struct("y.size", "y.content")
     across = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.component") != F.col("y.component")) & ordered & close("x", "y"))
-    across = across.select(F.col("x.content").alias("content"), F.col("y.content").alias("other"))
+    across = (
+        across.groupBy(F.col("x.content").alias("content"), F.col("y.content").alias("other"), F.col("x.size").alias("size"))
+        .agg(F.count_distinct("x.token").alias("shared"))
+        .where(F.col("shared") >= _least_shared(F.col("size")))
+        .select("content", "other")
+    )
     x, y = labelled.join(several, "group", "left_semi").alias("x"), labelled.alias("y")
     inside = x.join(y, (F.col("x.group") == F.col("y.group")) & (F.col("x.component") < F.col("y.component")))
     inside = inside.select(F.col("x.content").alias("content"), F.col("y.content").alias("other"))
