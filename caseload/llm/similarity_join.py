@@ -22,12 +22,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseload.llm.components import connected_components
+from caseload.operators.lookup import broadcast_if_small
 from caseload.session import fresh_folder
 
 # Documents are counted for shingles by this many cells of their hash. A crowded cell only moves
 # its shingles back in the order; the join's result is the same for any order.
 CELLS = 1 << 22
 _BLOCKS = 64
+# Tables of one or two numbers a row are sent to every executor up to this many rows.
+BROADCAST_ROWS = 500_000
 _MULTIPLIER = 0x9E3779B97F4A7C15
 
 
@@ -86,10 +89,12 @@ def _document_counts(documents: DataFrame, n: int) -> np.ndarray:
         for batch in batches:
             for text in batch.text:
                 np.add.at(counts, _cells(shingles(text)), 1)
-        yield pd.DataFrame({"block": range(_BLOCKS), "counts": [b.tobytes() for b in counts.reshape(_BLOCKS, -1)]})
+        # Past 65535 a cell is as crowded as can be, whatever its count.
+        small = np.minimum(counts, 65535).astype(np.uint16).reshape(_BLOCKS, -1)
+        yield pd.DataFrame({"block": range(_BLOCKS), "counts": [block.tobytes() for block in small]})
 
     def add_up(parts: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(part, np.int32).astype(np.int64) for part in parts["counts"])
+        total = sum(np.frombuffer(part, np.uint16).astype(np.int64) for part in parts["counts"])
         return pd.DataFrame({"block": parts.block[:1], "counts": [np.log2(total + 1).astype(np.uint8).tobytes()]})
 
     schema = "block int, counts binary"
@@ -138,29 +143,33 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
 
     # Documents with equal sets are one member; members with equal prefix and size are one group.
     group = F.xxhash64("size", "prefix").alias("group")
-    members = (
-        sets.where("size > 0").groupBy("content", "size", group).agg(F.min("row").alias("row"), F.first("prefix").alias("prefix"))
-    )
+    sets = sets.withColumn("group", group)
+    members = sets.where("size > 0").groupBy("content", "size", "group").agg(F.min("row").alias("row"))
     members.write.parquet(f"{path}/members")
     members = spark.read.parquet(f"{path}/members")
-    groups = members.groupBy("group", "size").agg(F.first("prefix").alias("prefix"))
 
     # Only groups that share enough of their prefix with others can have partners. One shuffle by
     # shingle serves both the search for shared ones and the look-up of their groups.
-    tokens = groups.select("group", "size", F.explode("prefix").alias("token")).repartition("token")
+    tokens = sets.select("group", F.explode("prefix").alias("token")).repartition("token")
     shared = tokens.groupBy("token").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most")
     smallest_partner = F.ceil(F.col("size") * percent / 100)
-    open_groups = (
+    (
         tokens.join(shared.select("token"), "token", "left_semi")
-        .groupBy("group", "size")
+        .distinct()
+        .groupBy("group")
         .count()
+        .join(members.select("group", "size").distinct(), "group")
         .where(F.col("count") >= _least_shared(smallest_partner))
         .select("group")
+        .write.parquet(f"{path}/open_groups")
     )
-    open_groups.write.parquet(f"{path}/open_groups")
     open_groups = spark.read.parquet(f"{path}/open_groups")
-    groups.join(open_groups, "group", "left_semi").select("group", "size", F.posexplode("prefix").alias("place", "token")).write.parquet(
-        f"{path}/postings"
+    (
+        sets.join(broadcast_if_small(open_groups, BROADCAST_ROWS), "group", "left_semi")
+        .groupBy("group", "size")
+        .agg(F.first("prefix").alias("prefix"))
+        .select("group", "size", F.posexplode("prefix").alias("place", "token"))
+        .write.parquet(f"{path}/postings")
     )
     postings = spark.read.parquet(f"{path}/postings")
 
@@ -168,7 +177,9 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
     several = members.groupBy("group").count().where("count > 1").select("group")
     involved = members.join(open_groups.union(several).distinct(), "group", "left_semi").select("row", "content")
     involved.write.parquet(f"{path}/involved")
-    chosen = documents.select(F.xxhash64("doc_id", "text").alias("row"), "text").join(spark.read.parquet(f"{path}/involved"), "row")
+    chosen = documents.select(F.xxhash64("doc_id", "text").alias("row"), "text").join(
+        broadcast_if_small(spark.read.parquet(f"{path}/involved"), BROADCAST_ROWS), "row"
+    )
 
     def whole_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingles = Shingler(n)
