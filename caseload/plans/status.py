@@ -44,29 +44,40 @@ STATE_SCHEMA = T.StructType(
 _STATE_COLUMNS = [f.name for f in STATE_SCHEMA.fields]
 
 
-def init_case_status_table(spark: SparkSession, cases: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> bool:
-    """Creates the case-status table from the current cases unless it exists."""
-    if path_exists(spark, path):
-        return False
+def refresh_case_status_table(spark: SparkSession, cases: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Brings the case-status table in line with the current cases: new households are added,
+    known ones get their latest entry, and every household keeps its winning report."""
     state = with_bucket(ops.case_status_state(cases), "Case_ID", buckets).select(*_STATE_COLUMNS, BUCKET)
-    overwrite(state, path, partition_by=[BUCKET])
-    return True
+    if not path_exists(spark, path):
+        overwrite(state, path, partition_by=[BUCKET])
+        return
+    entry = F.struct("Entered_At", "Case_Status")
+    stored = read_buckets(spark, path, STATE_SCHEMA, "Case_ID", list(range(buckets)))
+    merged = (
+        stored.select(*_STATE_COLUMNS, BUCKET)
+        .unionByName(state)
+        .groupBy("Case_ID", BUCKET)
+        .agg(F.max(entry).alias("_entry"), F.max(ops.report_struct()).alias("_report"))
+        .select("Case_ID", "_entry.*", "_report.*", BUCKET)
+        .select(*_STATE_COLUMNS, BUCKET)
+    )
+    rewrite_buckets(merged, path)
 
 
 def merge_reports(spark: SparkSession, path: str, reports: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
     """Merges a batch of reports into the case-status table (upsert keyed by Case_ID).
 
     Per touched case the greater of the stored and the new winning report is kept, so a
-    replayed or repeated batch changes nothing. Reports naming no stored case are ignored here
-    (they are quarantined separately).
+    replayed or repeated batch changes nothing. A report naming no stored case waits in the table,
+    without an entry, until the register has its household.
     """
     winners = with_bucket(ops.latest_usable_reports(reports), "Case_ID", buckets)
     touched = touched_buckets(winners)
     if not touched:
         return
     stored = read_buckets(spark, path, STATE_SCHEMA, "Case_ID", touched)
-    w = winners.select("Case_ID", ops.report_struct().alias("_new"))
-    merged = stored.join(w, "Case_ID", "left").select(
+    w = winners.select("Case_ID", BUCKET, ops.report_struct().alias("_new"))
+    merged = stored.join(w, ["Case_ID", BUCKET], "full").select(
         "Case_ID",
         "Case_Status",
         "Entered_At",
@@ -78,7 +89,7 @@ def merge_reports(spark: SparkSession, path: str, reports: DataFrame, buckets: i
 
 def read_case_status(spark: SparkSession, path: str) -> DataFrame:
     """The delivery status each stored case carries now."""
-    return ops.status_view(read_keyed(spark, path, STATE_SCHEMA))
+    return ops.status_view(read_keyed(spark, path, STATE_SCHEMA).where("Entered_At is not null"))
 
 
 def apply_status_updates_into(
@@ -91,7 +102,7 @@ def apply_status_updates_into(
 ) -> DataFrame:
     """Upserts ``reports`` into the case-status table at ``state_path`` and sets aside the
     unusable reports at ``quarantine_path``. Rerunning with the same reports changes nothing."""
-    init_case_status_table(spark, cases, state_path)
+    refresh_case_status_table(spark, cases, state_path)
     merge_reports(spark, state_path, reports)
     overwrite(ops.quarantine_status_updates(reports, register), quarantine_path)
     return read_case_status(spark, state_path)
@@ -136,10 +147,11 @@ FROM cases c LEFT JOIN winner w USING (Case_ID)"""
 
 
 def quarantine_status_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct status reports that cannot be applied, with the first failing reason."""
-    return ops.quarantine_status_updates(
-        read_status_updates(spark, data_dir), read_case_register(spark, data_dir)
-    )
+    """Writes the distinct status reports that cannot be applied, with the first failing reason,
+    to a quarantine table and returns the stored table. A rerun replaces it with equal rows."""
+    path = os.path.join(workspace(spark, "quarantined_reports", os.path.abspath(data_dir)), "reports")
+    overwrite(ops.quarantine_status_updates(read_status_updates(spark, data_dir), read_case_register(spark, data_dir)), path)
+    return spark.read.parquet(path)
 
 
 QUARANTINE_STATUS_UPDATES_SQL = f"""WITH {_REPORTS}

@@ -31,6 +31,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return jpath.getFileSystem(conf).exists(jpath)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder on the cluster file system."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return system.exists(jpath) and system.getFileStatus(jpath).isDirectory()
+
+
 def create_table_if_absent(spark: SparkSession, path: str, schema: T.StructType, partition_by: Sequence[str] = ()) -> bool:
     """Creates an empty Parquet table at ``path`` unless one exists; returns True if created."""
     if path_exists(spark, path):

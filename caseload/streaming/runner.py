@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
+from caseload.sources.tables import is_folder
+
 
 def file_stream(
     spark: SparkSession,
@@ -29,9 +31,11 @@ def file_stream(
     return reader.parquet(source_dir)
 
 
-def source_of(data_dir: str, table: str) -> tuple[str, str]:
-    """(folder, file pattern) of one table in a data folder, for ``file_stream``."""
-    return data_dir, f"{table}.parquet"
+def source_of(spark: SparkSession, data_dir: str, table: str) -> tuple[str, str | None]:
+    """(folder, file pattern) of one table in a data folder, for ``file_stream``: the table's own
+    folder of part files, or the data folder and the name of the table's single file."""
+    path = f"{data_dir}/{table}.parquet"
+    return (path, None) if is_folder(spark, path) else (data_dir, f"{table}.parquet")
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:

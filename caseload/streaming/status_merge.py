@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caseload.operators.status import quarantine_status_updates
 from caseload.plans.common import cases_from
-from caseload.plans.status import init_case_status_table, merge_reports, read_case_status
+from caseload.plans.status import refresh_case_status_table, merge_reports, read_case_status
 from caseload.schema import STATUS_UPDATES_SCHEMA
 from caseload.session import workspace
 from caseload.sources.readers import STATUS_UPDATES, read_case_register
@@ -38,7 +38,7 @@ def status_stream_merge_into(
     ``base`` and returns the status each case carries."""
     state_path = os.path.join(base, "state")
     quarantine_path = os.path.join(base, "quarantine")
-    init_case_status_table(spark, cases, state_path)
+    refresh_case_status_table(spark, cases, state_path)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
@@ -58,7 +58,7 @@ def status_stream_merge_into(
 
 def status_stream_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streams the status reports of ``data_dir`` into the case-status table of its cases."""
-    folder, pattern = source_of(data_dir, STATUS_UPDATES)
+    folder, pattern = source_of(spark, data_dir, STATUS_UPDATES)
     base = workspace(spark, "status_stream_merge", os.path.abspath(data_dir))
     return status_stream_merge_into(
         spark,

@@ -16,11 +16,10 @@ from caseload.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", shuffle_partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="caseload-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    # A fresh folder per run: no test passes on the stored tables of an earlier one.
+    folder = tempfile.mkdtemp(prefix="caseload-tests-")
+    session = build_session("local[4]", shuffle_partitions=8, spark_checkpoint_dir=folder)
+    session.sparkContext.setCheckpointDir(folder)
     yield session
 
 

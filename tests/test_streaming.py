@@ -14,6 +14,7 @@ import pytest
 from caseload.plans import audits, monitoring, status
 from caseload.plans.common import cases_from
 from caseload.sources.readers import read_case_register
+from caseload.streaming import camp_rates, case_load, status_merge, weekly_reports
 from caseload.streaming.camp_rates import streaming_camp_distribution_rate_into
 from caseload.streaming.case_load import incremental_case_load_into
 from caseload.streaming.status_merge import status_stream_merge_into
@@ -108,3 +109,33 @@ def test_weekly_reports_across_restarts(spark, scratch, report_drops):
         assert_same(got, expected, ordered=True)
 
     _in_drops(scratch, report_drops, run, check)
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (case_load.incremental_case_load, audits.LOAD_CASE_TABLE_SQL),
+        (camp_rates.streaming_camp_distribution_rate, monitoring.CAMP_DISTRIBUTION_RATE_SQL),
+        (status_merge.status_stream_merge, status.APPLY_STATUS_UPDATES_SQL),
+        (weekly_reports.weekly_status_reports, status.WEEKLY_STATUS_REPORTS_SQL),
+    ],
+)
+def test_tables_stored_as_folders_of_part_files(spark, scratch, register_drops, report_drops, job, sql):
+    views = {}
+    for name, drops in (("aid_cases", register_drops), ("status_updates", report_drops)):
+        _land(os.path.join(scratch, f"{name}.parquet"), drops[:3], NAMES)
+        views[name] = os.path.join(scratch, f"{name}.parquet", "*.parquet")
+    assert_same(job(spark, scratch), _expected(sql, views))
+    # Later part files of both tables are picked up, new households included.
+    for name, drops in (("aid_cases", register_drops), ("status_updates", report_drops)):
+        _land(os.path.join(scratch, f"{name}.parquet"), drops[3:], NAMES[3:])
+    spark.catalog.clearCache()
+    assert_same(job(spark, scratch), _expected(sql, views))
+
+
+def test_status_updates_reach_households_added_since_the_last_run(spark, scratch, register_drops, report_drops):
+    _land(os.path.join(scratch, "status_updates.parquet"), report_drops[:4], NAMES)
+    views = {name: os.path.join(scratch, f"{name}.parquet", "*.parquet") for name in ("aid_cases", "status_updates")}
+    for first, last in ((0, 2), (2, 4)):
+        _land(os.path.join(scratch, "aid_cases.parquet"), register_drops[first:last], NAMES[first:last])
+        assert_same(status.apply_status_updates(spark, scratch), _expected(status.APPLY_STATUS_UPDATES_SQL, views))
