@@ -7,9 +7,9 @@ prefix and size form one group; groups meet on the shingles of their prefixes, p
 are filtered by size and by the places of the shared shingle, and the members of those that
 remain are compared in full.
 
-Only connections are asked for, not pairs. So each group is first compared with its neighbours
-in every list of groups that share a shingle; groups that this connects aren't compared again,
-and a cluster of thousands of near copies never unfolds into all its pairs.
+Only connections are asked for, not pairs. So each group is first compared with one hub in a few
+of the lists of groups that share a shingle; groups that this connects aren't compared again,
+and a cluster of thousands of near copies doesn't unfold into all its pairs.
 """
 
 from __future__ import annotations
@@ -31,6 +31,8 @@ CELLS = 1 << 22
 _BLOCKS = 64
 # Tables of one or two numbers a row are sent to every executor up to this many rows.
 BROADCAST_ROWS = 500_000
+# In so many of its lists a group is compared with the list's hub before any other pairs are.
+FIRST_LISTS = 4
 _MULTIPLIER = 0x9E3779B97F4A7C15
 
 
@@ -184,16 +186,15 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
     def whole_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingles = Shingler(n)
         for batch in batches:
-            yield batch[["content"]].assign(hashes=[shingles(text).tobytes() for text in batch.text])
+            yield batch[["content"]].assign(hashes=[shingles(text).view(np.int64) for text in batch.text])
 
-    chosen.mapInPandas(whole_sets, "content long, hashes binary").write.parquet(f"{path}/whole")
+    chosen.mapInPandas(whole_sets, "content long, hashes array<long>").write.parquet(f"{path}/whole")
     whole = spark.read.parquet(f"{path}/whole")
 
     def similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             linked = []
             for a, b in zip(batch.hashes_a, batch.hashes_b, strict=True):
-                a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
                 both = len(np.intersect1d(a, b, assume_unique=True))
                 linked.append(100 * both >= percent * (len(a) + len(b) - both))
             yield batch.loc[np.array(linked, bool), ["a", "b"]]
@@ -213,28 +214,55 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
         most = rest + before
         return (100 * s >= percent * t) & (100 * most >= percent * (s + t - most))
 
-    # First links: neighbours by size in each list, and the members of a group in a row.
-    lists = postings.join(members.groupBy("group").agg(F.min("content").alias("content")), "group")
-    following = F.lead(F.struct("content", "size", "place")).over(Window.partitionBy("token").orderBy("size", "content"))
-    neighbours = lists.select(F.struct("content", "size", "place").alias("x"), following.alias("y")).where("y is not null")
-    neighbours = neighbours.where(close("x", "y")).select("x.content", F.col("y.content").alias("other"))
+    # First links: in a few lists of each group, every group with the list's hub, the one with the
+    # fewest rarer shingles and so the least edited copy; and the members of a group in a row. All
+    # groups choose by the same order of shingles, so near copies mostly choose the same lists.
+    chosen_lists = (
+        postings.join(postings.groupBy("token").count().where("count > 1").select("token"), "token", "left_semi")
+        .groupBy("group", "size")
+        .agg(F.slice(F.array_sort(F.collect_list(F.struct("token", "place"))), 1, FIRST_LISTS).alias("lists"))
+        .select("group", "size", F.inline("lists"))
+    )
+    chosen_lists.join(members.groupBy("group").agg(F.min("content").alias("content")), "group").select(
+        "token", F.struct("size", "content", "place").alias("entry")
+    ).write.parquet(f"{path}/chosen_lists")
+    lists = spark.read.parquet(f"{path}/chosen_lists")
+    hubs = lists.groupBy("token").agg(F.min_by("entry", F.struct("entry.place", "entry.content")).alias("hub"))
+    spokes = lists.join(hubs, "token").where("entry.content != hub.content")
+    spokes = spokes.select(F.least("entry", "hub").alias("x"), F.greatest("entry", "hub").alias("y")).where(close("x", "y"))
+    spokes = spokes.select("x.content", F.col("y.content").alias("other"))
     row = F.lead("content").over(Window.partitionBy("group").orderBy("content"))
     within = members.select("content", row.alias("other")).where("other is not null")
-    pairs = neighbours.unionByName(within).select(F.least("content", "other").alias("a"), F.greatest("content", "other").alias("b"))
+    pairs = spokes.unionByName(within).select(F.least("content", "other").alias("a"), F.greatest("content", "other").alias("b"))
     links = verified(pairs.distinct(), "first_links")
     known = connected_components(links, f"{path}/first_components")
 
-    # Then every pair of members that share a shingle and aren't connected yet.
-    labelled = members.select("content", "group", "size").join(known.withColumnRenamed("node", "content"), "content", "left")
-    labelled = labelled.withColumn("component", F.coalesce("component", "content")).drop("size")
+    # Then every pair of members that share a shingle and aren't connected yet. Shingles that no other
+    # set has can't be in common, which bounds the size of a member's partners (``reach``): a copy
+    # too heavily edited to be similar to any other leaves the lists here.
+    tokens = whole.select("content", F.explode("hashes").alias("token")).groupBy("token")
+    own = tokens.agg(F.min("content").alias("content"), F.count("*").alias("sets")).where("sets = 1").groupBy("content")
+    labelled = (
+        members.select("content", "group", "size")
+        .join(known.withColumnRenamed("node", "content"), "content", "left")
+        .join(own.agg(F.count("*").alias("own")), "content", "left")
+        .withColumn("component", F.coalesce("component", "content"))
+        .withColumn("common", F.col("size") - F.coalesce("own", F.lit(0)))
+        .withColumn("reach", F.floor(100 * F.col("common") / percent) + F.col("common") - F.col("size"))
+        .select("content", "group", "component", "reach")
+    )
     lists = postings.join(labelled, "group")
-    open_lists = lists.groupBy("token").agg(F.min("component").alias("l"), F.max("component").alias("m")).where("l < m")
-    lists = lists.join(open_lists.select("token"), "token", "left_semi")
+    open_lists = lists.groupBy("token").agg(
+        F.min("component").alias("l"), F.max("component").alias("m"), F.min("size").alias("least_size")
+    )
+    lists = lists.join(open_lists.where("l < m").drop("l", "m"), "token").where("reach >= least_size").drop("least_size")
     lists.write.parquet(f"{path}/lists")
     lists = spark.read.parquet(f"{path}/lists")
     x, y = lists.alias("x"), lists.alias("y")
     ordered = F.struct("x.size", "x.content") < F.struct("y.size", "y.content")
-    across = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.component") != F.col("y.component")) & ordered & close("x", "y"))
+    apart = (F.col("x.component") != F.col("y.component")) & ordered
+    in_reach = (F.col("x.size") <= F.col("y.reach")) & (F.col("y.size") <= F.col("x.reach"))
+    across = x.join(y, (F.col("x.token") == F.col("y.token")) & apart & in_reach & close("x", "y"))
     across = (
         across.groupBy(F.col("x.content").alias("content"), F.col("y.content").alias("other"), F.col("x.size").alias("size"))
         .agg(F.count_distinct("x.token").alias("shared"))
