@@ -33,6 +33,8 @@ _BLOCKS = 64
 BROADCAST_ROWS = 500_000
 # In so many of its lists a group is compared with the list's hub before any other pairs are.
 FIRST_LISTS = 4
+# Shingles of at most so many different sets are rare: all pairs of sets that share one are few.
+RARE_SETS = 64
 _MULTIPLIER = 0x9E3779B97F4A7C15
 
 
@@ -238,37 +240,66 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
     known = connected_components(links, f"{path}/first_components")
 
     # Then every pair of members that share a shingle and aren't connected yet. Shingles that no other
-    # set has can't be in common, which bounds the size of a member's partners (``reach``): a copy
-    # too heavily edited to be similar to any other leaves the lists here.
-    tokens = whole.select("content", F.explode("hashes").alias("token")).groupBy("token")
-    own = tokens.agg(F.min("content").alias("content"), F.count("*").alias("sets")).where("sets = 1").groupBy("content")
-    labelled = (
+    # set has can't be in common, which bounds the size of a member's partners (``reach``). Where most
+    # of a set's shingles are frequent, as in a large cluster, a partner either shares a rare one or
+    # has only frequent ones in common, which bounds its size further (``near_reach``).
+    entries = whole.select("content", F.explode("hashes").alias("token"))
+    spread = entries.groupBy("token").agg(F.min("content").alias("content"), F.count("*").alias("sets"))
+    own = spread.where("sets = 1").groupBy("content").agg(F.count("*").alias("own"))
+    entries.join(spread.where(F.col("sets").between(2, RARE_SETS)).select("token"), "token").write.parquet(f"{path}/rare")
+    rare = spark.read.parquet(f"{path}/rare")
+
+    def largest_partner(common: Column, size: Column) -> Column:
+        """The largest size of a set similar to one of ``size`` if they have ``common`` shingles."""
+        return F.floor(100 * common / percent) + common - size
+
+    common = F.col("size") - F.coalesce("own", F.lit(0))
+    frequent = common - F.coalesce("rare", F.lit(0))
+    (
         members.select("content", "group", "size")
         .join(known.withColumnRenamed("node", "content"), "content", "left")
-        .join(own.agg(F.count("*").alias("own")), "content", "left")
-        .withColumn("component", F.coalesce("component", "content"))
-        .withColumn("common", F.col("size") - F.coalesce("own", F.lit(0)))
-        .withColumn("reach", F.floor(100 * F.col("common") / percent) + F.col("common") - F.col("size"))
-        .select("content", "group", "component", "reach")
+        .join(own, "content", "left")
+        .join(rare.groupBy("content").agg(F.count("*").alias("rare")), "content", "left")
+        .select(
+            "content",
+            "group",
+            "size",
+            F.coalesce("component", "content").alias("component"),
+            largest_partner(common, F.col("size")).alias("reach"),
+            F.when(2 * frequent >= common, frequent).alias("frequent"),
+        )
+        .withColumn("near_reach", F.coalesce(largest_partner(F.col("frequent"), F.col("size")), "reach"))
+        .write.parquet(f"{path}/labelled")
     )
-    lists = postings.join(labelled, "group")
+    labelled = spark.read.parquet(f"{path}/labelled")
+    lists = postings.join(labelled.select("content", "group", "component", "near_reach"), "group")
     open_lists = lists.groupBy("token").agg(
         F.min("component").alias("l"), F.max("component").alias("m"), F.min("size").alias("least_size")
     )
-    lists = lists.join(open_lists.where("l < m").drop("l", "m"), "token").where("reach >= least_size").drop("least_size")
+    lists = lists.join(open_lists.where("l < m").drop("l", "m"), "token").where("near_reach >= least_size").drop("least_size")
     lists.write.parquet(f"{path}/lists")
     lists = spark.read.parquet(f"{path}/lists")
     x, y = lists.alias("x"), lists.alias("y")
+    apart = (F.col("x.token") == F.col("y.token")) & (F.col("x.component") != F.col("y.component"))
     ordered = F.struct("x.size", "x.content") < F.struct("y.size", "y.content")
-    apart = (F.col("x.component") != F.col("y.component")) & ordered
-    in_reach = (F.col("x.size") <= F.col("y.reach")) & (F.col("y.size") <= F.col("x.reach"))
-    across = x.join(y, (F.col("x.token") == F.col("y.token")) & apart & in_reach & close("x", "y"))
+    in_reach = (F.col("x.size") <= F.col("y.near_reach")) & (F.col("y.size") <= F.col("x.near_reach"))
+    across = x.join(y, apart & ordered & in_reach & close("x", "y"))
     across = (
         across.groupBy(F.col("x.content").alias("content"), F.col("y.content").alias("other"), F.col("x.size").alias("size"))
         .agg(F.count_distinct("x.token").alias("shared"))
         .where(F.col("shared") >= _least_shared(F.col("size")))
         .select("content", "other")
     )
+    marked = rare.join(labelled.where("100 * reach >= size * " + str(percent)), "content")
+    x, y = marked.where("frequent is not null").alias("x"), marked.alias("y")
+    in_reach = (F.col("x.size") <= F.col("y.reach")) & (F.col("y.size") <= F.col("x.reach")) & (F.col("y.size") > F.col("x.near_reach"))
+    by_rare = x.join(y, apart & in_reach).groupBy(
+        F.col("x.content").alias("content"), F.col("y.content").alias("other"), "x.size", "x.frequent", F.col("y.size").alias("other_size")
+    )
+    by_rare = by_rare.agg(F.count("*").alias("shared")).where(
+        F.col("other_size") <= largest_partner(F.col("frequent") + F.col("shared"), F.col("size"))
+    )
+    across = across.unionByName(by_rare.select("content", "other"))
     x, y = labelled.join(several, "group", "left_semi").alias("x"), labelled.alias("y")
     inside = x.join(y, (F.col("x.group") == F.col("y.group")) & (F.col("x.component") < F.col("y.component")))
     inside = inside.select(F.col("x.content").alias("content"), F.col("y.content").alias("other"))
