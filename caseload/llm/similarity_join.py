@@ -283,7 +283,10 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
     apart = (F.col("x.token") == F.col("y.token")) & (F.col("x.component") != F.col("y.component"))
     ordered = F.struct("x.size", "x.content") < F.struct("y.size", "y.content")
     in_reach = (F.col("x.size") <= F.col("y.near_reach")) & (F.col("y.size") <= F.col("x.near_reach"))
-    across = x.join(y, apart & ordered & in_reach & close("x", "y"))
+    # The closer two sizes are, the more must be in common and the shorter are the prefixes that show it.
+    needed = F.ceil(percent * (F.col("x.size") + F.col("y.size")) / (100 + percent)) - _least_shared(F.col("x.size"))
+    early = (F.col("x.place") < F.col("x.size") - needed) & (F.col("y.place") < F.col("y.size") - needed)
+    across = x.join(y, apart & ordered & in_reach & early & close("x", "y"))
     across = (
         across.groupBy(F.col("x.content").alias("content"), F.col("y.content").alias("other"), F.col("x.size").alias("size"))
         .agg(F.count_distinct("x.token").alias("shared"))
