@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 from caseload.llm.exact_dedup import DigestIndex, text_digest
@@ -17,6 +18,18 @@ def _shingles(text, n):
     return {tuple(words[i : i + n]) for i in range(max(1, len(words) - n + 1))} if words else set()
 
 
+def _classes(rows):
+    """``doc_id``, number of shingles and smallest linked ``doc_id``, by comparing all pairs."""
+    sets = [(i, _shingles(text, 5)) for i, text in rows]
+    links = [(i, j) for i, a in sets for j, b in sets if a and b and 100 * len(a & b) >= 80 * len(a | b)]
+    least, before = {i: i for i, _ in rows}, None
+    while least != before:
+        before = dict(least)
+        for i, j in links:
+            least[i] = min(least[i], least[j])
+    return {(i, len(s), least[i]) for i, s in sets}
+
+
 def test_near_duplicates_equal_a_brute_force_join(table, prose, odd_rows):
     rows = [r for r in odd_rows if r[0] is not None]
     for seed in range(6):
@@ -24,17 +37,25 @@ def test_near_duplicates_equal_a_brute_force_join(table, prose, odd_rows):
         for copy in range(5):
             changed = [f"new{copy}" if copy and i % (140 - 25 * copy) == 9 else w for i, w in enumerate(words)]
             rows.append((100 + 10 * seed + copy, " ".join(changed)))
-    sets = [(i, _shingles(text, 5)) for i, text in rows]
-    parent = {i: i for i, _ in rows}
-    for _ in rows:  # spreads the smallest id along the links
-        for i, a in sets:
-            for j, b in sets:
-                if a and b and 100 * len(a & b) >= 80 * len(a | b):
-                    parent[i] = min(parent[i], parent[j])
-        if all(parent[parent[i]] == parent[i] for i in parent):
-            break
     found = near_duplicates(table(rows)).collect()
-    assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == {(i, len(s), parent[i]) for i, s in sets}
+    assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == _classes(rows)
+
+
+def test_near_duplicates_finds_every_link_of_a_large_cluster(table, prose):
+    """Copies with few and many edits, some of them shared, so that similarities lie around the limit."""
+    draw = random.Random(3)
+    words = prose(70, 120).split()
+    rows = []
+    for doc_id in range(260):
+        copy = list(words)
+        for _ in range(draw.randint(0, 7)):
+            copy[draw.randrange(0, 120, draw.choice([1, 15]))] = f"new{draw.choice([0, doc_id])}"
+        rows.append((doc_id, " ".join(copy[draw.choice([0, 0, 5]) : draw.choice([120, 120, 100])])))
+    draw.shuffle(rows)
+    expected = _classes(rows)
+    assert len({component for *_, component in expected}) > 10
+    found = near_duplicates(table(rows)).collect()
+    assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == expected
 
 
 def test_digest_index_keeps_earlier_texts(spark, table, scratch):
