@@ -1,15 +1,20 @@
 """Packing of documents into training sequences, related documents together.
 
 Documents are cut into parts of one window. Full parts are sequences of their own. The rest of
-each document is dealt to shards of about ``SHARD_PARTS`` parts, and every shard builds an
-inverted BM25 index over them, with token ids as terms. A seed part asks the index for the
-unused parts most like it; they fill its window greedily. The last one is cut where the window
-ends, and what is left of it seeds the next window, so only a shard's last window has padding.
+each document is dealt to shards of about ``SHARD_PARTS`` parts by content: a tree of cuts through
+the space of weighted terms, learned from a sample of the whole corpus, brings related parts
+together wherever they stood. Every shard builds an inverted BM25 index over its parts, with token
+ids as terms and the document frequencies and mean length of the whole corpus. A seed part asks the
+index for the unused parts most like it; they fill its window greedily. The last one is cut where
+the window ends, and what is left of it seeds the next window, so only a shard's last window has
+padding.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -17,18 +22,128 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseload.llm.tokens import text_encoder
+from caseload.session import fresh_folder
 
 SHARD_PARTS = 1024
 K1, B = 1.2, 0.75
+# Numbers in a part's vector, and parts of the sample for each shard.
+DIMENSIONS, SAMPLED = 64, 16
+_BLOCKS = 64
+
+
+@lru_cache(maxsize=1)
+def _random_vectors(count: int) -> np.ndarray:
+    return np.random.default_rng(5).standard_normal((count, DIMENSIONS), np.float32)
+
+
+@dataclass(frozen=True)
+class Terms:
+    """What BM25 needs to know of the whole corpus: its parts, their mean length, and the inverse
+    document frequency of each token id, 0 for ids in more than half of the parts."""
+
+    parts: int
+    mean_length: float
+    idf: np.ndarray
+
+    def weights(self, idf: np.ndarray, counts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+        """BM25 weights of terms that occur ``counts`` times in parts of these lengths."""
+        return idf * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths / self.mean_length))
+
+    def vectors(self, parts: list[np.ndarray]) -> np.ndarray:
+        """The parts' weighted terms, projected at random to ``DIMENSIONS`` numbers of length 1."""
+        random = _random_vectors(len(self.idf))
+        out = np.zeros((len(parts), DIMENSIONS), np.float32)
+        for row, ids in zip(out, parts, strict=True):
+            counts = np.bincount(ids)
+            term = np.flatnonzero(counts)
+            row[:] = self.weights(self.idf[term], counts[term], len(ids)).astype(np.float32) @ random[term]
+        return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
+
+
+def corpus_terms(parts: DataFrame, tokenizer_file: str, end_id: int) -> Terms:
+    """Counts the parts that have each token id, over the whole table."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encoder = text_encoder(tokenizer_file)
+        # The last two numbers count the parts and their ids.
+        counts = np.zeros(max(encoder.tokenizer.get_vocab_size(), end_id + 1) + 2, np.int64)
+        for batch in batches:
+            for data in batch.ids:
+                ids = np.frombuffer(data, encoder.dtype)
+                found = np.bincount(ids)
+                counts[: len(found)] += found > 0
+                counts[-2:] += 1, len(ids)
+        yield pd.DataFrame({"block": range(_BLOCKS), "counts": [b.tobytes() for b in np.array_split(counts, _BLOCKS)]})
+
+    def add_up(rows: pd.DataFrame) -> pd.DataFrame:
+        return rows.iloc[:1].assign(counts=[sum(np.frombuffer(x, np.int64) for x in rows["counts"]).tobytes()])
+
+    schema = "block int, counts binary"
+    # One number for each token id reaches the driver.
+    blocks = parts.select("ids").mapInPandas(count, schema).groupBy("block").applyInPandas(add_up, schema).collect()
+    counts = np.concatenate([np.zeros(0, np.int64), *[np.frombuffer(b["counts"], np.int64) for b in sorted(blocks)]])
+    if not counts.any():
+        return Terms(0, 1.0, np.zeros(0))
+    *_, n, ids = counts.tolist()
+    df = counts[:-2]
+    return Terms(n, ids / n, np.maximum(np.log((n - df + 0.5) / (df + 0.5)), 0))
+
+
+class ShardTree:
+    """Deals vectors to shards of about ``per_shard`` of the sample's rows, near ones together.
+
+    Each cut goes across the direction in which its rows differ most, at a wide gap near their
+    middle. Rows that no cut tells apart, such as copies, are dealt to several shards by a key.
+    """
+
+    def __init__(self, sample: np.ndarray, per_shard: float):
+        self.per_shard, self.shards = per_shard, 0
+        self.cuts: list[tuple[np.ndarray, float]] = []
+        self.below: list[list[int]] = []  # what is on either side of a cut: a cut, or ~leaf
+        self.leaves: list[tuple[int, int]] = []  # first shard, number of shards
+        self.root = self._grow(sample)
+
+    def _grow(self, rows: np.ndarray) -> int:
+        cut = self._cut(rows) if len(rows) >= 1.5 * self.per_shard else None
+        if cut is None:
+            self.leaves.append((self.shards, max(1, round(len(rows) / self.per_shard))))
+            self.shards += self.leaves[-1][1]
+            return ~(len(self.leaves) - 1)
+        at, side = len(self.cuts), rows @ cut[0] > cut[1]
+        self.cuts.append(cut)
+        self.below.append([])
+        self.below[at] = [self._grow(rows[~side]), self._grow(rows[side])]
+        return at
+
+    def _cut(self, rows: np.ndarray) -> tuple[np.ndarray, float] | None:
+        centred = rows - rows.mean(axis=0)
+        direction = np.linalg.eigh(centred.T @ centred)[1][:, -1]
+        places = np.sort(rows @ direction)
+        gaps, left = np.diff(places), np.arange(1, len(places))
+        best = int((gaps * np.minimum(left, len(places) - left) ** 2.0).argmax())
+        return (direction, float(places[best] + places[best + 1]) / 2) if gaps[best] > 1e-5 else None
+
+    def deal(self, vectors: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """The shard of each vector."""
+        at = np.full(len(vectors), self.root)
+        if self.cuts:
+            directions, limits = np.stack([d for d, _ in self.cuts]), np.array([x for _, x in self.cuts])
+            below = np.array(self.below)
+            while len(rows := np.flatnonzero(at >= 0)):
+                cut = at[rows]
+                side = np.einsum("ij,ij->i", vectors[rows], directions[cut]) > limits[cut]
+                at[rows] = below[cut, side.astype(int)]
+        first, several = np.array(self.leaves)[~at].T
+        return first + keys % several
 
 
 class Bm25Index:
-    """Inverted index over the token ids of one shard's parts.
+    """Inverted index over the token ids of one shard's parts, weighted by the whole corpus.
 
-    Terms in more than half of the parts have no positive weight and no postings.
+    Terms in more than half of the corpus have no weight and no postings.
     """
 
-    def __init__(self, parts: list[np.ndarray]):
+    def __init__(self, parts: list[np.ndarray], terms: Terms):
         self.size = n = len(parts)
         lengths = np.array([len(p) for p in parts])
         part_of = np.repeat(np.arange(n), lengths)
@@ -36,12 +151,11 @@ class Bm25Index:
         keys, counts = np.unique(ids * n + part_of, return_counts=True)
         term, part = np.divmod(keys, max(n, 1))
         _, first, df = np.unique(term, return_index=True, return_counts=True)
-        idf = np.log((n - df + 0.5) / (df + 0.5))
-        norm = K1 * (1 - B + B * lengths / max(lengths.mean(), 1)) if n else lengths
+        idf = terms.idf[term]
         self.part = part
-        self.weight = np.repeat(idf, df) * counts * (K1 + 1) / (counts + norm[part])
+        self.weight = terms.weights(idf, counts, lengths[part])
         # The postings of a part's own terms: (first posting, length) of each.
-        useful = np.repeat(idf > 0, df)
+        useful = idf > 0
         order = np.argsort(part[useful], kind="stable")
         self.own_first = np.repeat(first, df)[useful][order]
         self.own_df = np.repeat(df, df)[useful][order]
@@ -55,9 +169,9 @@ class Bm25Index:
         return np.bincount(self.part[at], self.weight[at], self.size)
 
 
-def fill_windows(parts: list[np.ndarray], window: int) -> Iterator[list[tuple[int, int, int]]]:
+def fill_windows(parts: list[np.ndarray], window: int, terms: Terms) -> Iterator[list[tuple[int, int, int]]]:
     """Windows as lists of (part, start in the part, length); every id is in exactly one."""
-    index, used = Bm25Index(parts), np.zeros(len(parts), bool)
+    index, used = Bm25Index(parts, terms), np.zeros(len(parts), bool)
     at, start = 0, 0  # the seed, and how much of it earlier windows hold
     while at < len(parts):
         used[at] = True
@@ -85,7 +199,8 @@ def pack(documents: DataFrame, tokenizer_file: str, window: int = 2048, end_id:
     rows are packed as often as they occur. Other columns are ignored; an empty table gives an
     empty one.
     """
-    shards = max(1, round(documents.count() / SHARD_PARTS))
+    spark = documents.sparkSession
+    path = fresh_folder(spark, "packing")
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = text_encoder(tokenizer_file)
@@ -109,7 +224,8 @@ def pack(documents: DataFrame, tokenizer_file: str, window: int = 2048, end_id:
         full = np.array([len(x) == window for x in ids], bool)
         rest = np.flatnonzero(~full)
         windows = [[(i, 0, window)] for i in np.flatnonzero(full)]
-        windows += [[(rest[i], s, n) for i, s, n in taken] for taken in fill_windows([ids[i] for i in rest], window)]
+        filled = fill_windows([ids[i] for i in rest], window, shared.value[0])
+        windows += [[(rest[i], s, n) for i, s, n in taken] for taken in filled]
         found, base = [], int(shard["shard"].iloc[0]) << 32
         for number, taken in enumerate(windows):
             offset = 0
@@ -122,11 +238,36 @@ def pack(documents: DataFrame, tokenizer_file: str, window: int = 2048, end_id:
         out["start"] += rows.start.values
         return out[["doc_id", "start", "ids", "doc_tokens", "sequence_id", "offset"]]
 
-    parts = documents.select(F.col("doc_id").cast("long"), "text").mapInPandas(
+    documents.select(F.col("doc_id").cast("long"), "text").mapInPandas(
         encode, "doc_id long, start long, doc_tokens long, ids binary"
-    )
+    ).write.parquet(f"{path}/parts")
+    parts = spark.read.parquet(f"{path}/parts")
+    terms = corpus_terms(parts, tokenizer_file, end_id)
+
+    def vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        dtype = text_encoder(tokenizer_file).dtype
+        for batch in batches:
+            found = terms.vectors([np.frombuffer(x, dtype) for x in batch.ids])
+            yield pd.DataFrame({"vector": [v.tobytes() for v in found]})
+
+    keyed = parts.withColumn("key", F.xxhash64("doc_id", "start", "ids"))
+    sample = np.zeros((0, DIMENSIONS), np.float32)
+    if terms.parts >= 1.5 * SHARD_PARTS:
+        # A few short vectors for each shard reach the driver.
+        some = keyed.where(F.pmod(F.xxhash64("key"), F.lit(SHARD_PARTS)) < SAMPLED).select("ids")
+        found = some.mapInPandas(vectors, "vector binary").toPandas().vector
+        sample = np.frombuffer(b"".join(sorted(found)), np.float32).reshape(-1, DIMENSIONS)
+    shared = spark.sparkContext.broadcast((terms, ShardTree(sample, SAMPLED)))
+
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        dtype = text_encoder(tokenizer_file).dtype
+        terms, tree = shared.value
+        for batch in batches:
+            found = terms.vectors([np.frombuffer(x, dtype) for x in batch.ids]) if tree.cuts else np.zeros((len(batch), 0))
+            yield batch.drop(columns="key").assign(shard=tree.deal(found, batch.key.values))
+
     return (
-        parts.withColumn("shard", F.pmod(F.xxhash64("doc_id", "start"), F.lit(shards)))
+        keyed.mapInPandas(deal, "doc_id long, start long, doc_tokens long, ids binary, shard long")
         .groupBy("shard")
         .applyInPandas(
             pack_shard,

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from caseload.llm import packing
 from caseload.llm.packing import pack
 from caseload.llm.segmentation import Segmenter, best_segmentations, decode, default_piece_model
 from caseload.llm.token_files import read_token_files, write_token_files
@@ -64,6 +65,18 @@ def test_related_documents_share_a_window(table, tokenizer_file):
     assert {p.doc_id % 3 for p in sorted(pieces, key=lambda p: p.offset) if p.sequence_id == first and p.offset < length + 1} == {0}
 
 
+def test_related_documents_of_a_large_table_share_a_window(table, tokenizer_file, prose, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_PARTS", 20)
+    rows = [(i, " ".join([prose(i % 40, 8)] * 8)) for i in range(240)]
+    window = 2 * max(len(_ids(tokenizer_file, text)) for _, text in rows)
+    topics = defaultdict(set)
+    pieces = pack(table(rows), tokenizer_file, window=window).collect()
+    for p in pieces:
+        topics[p.sequence_id].add(p.doc_id % 40)
+    assert len({p.sequence_id >> 32 for p in pieces}) > 5
+    assert sum(map(len, topics.values())) < 1.8 * len(topics)
+
+
 def test_token_files_round_trip_in_order(spark, table, tokenizer_file, odd_rows, scratch):
     write_token_files(table(odd_rows), f"{scratch}/ids", tokenizer_file)
     found = sorted(read_token_files(spark, f"{scratch}/ids").collect(), key=lambda r: r.start)
