@@ -1,20 +1,32 @@
 """Removal of lines made from one template, such as navigation, notices and log output.
 
 Lines go down a tree of fixed depth: number of tokens, then the leading tokens, with tokens that
-hold digits taken as variable. In leaves that many documents share, a token that few lines have
+hold digits taken as variable. In leaves that several documents share, a token that few lines have
 at its place is variable too. What remains is the line's template; lines of templates that recur
-across documents are dropped.
+across documents are dropped. The more constant text a template has, the fewer documents show that
+it isn't chance.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caseload.operators.lookup import broadcast_if_small
 from caseload.session import fresh_folder
 
 _SPACE, _BLANK = r"[\x20\x09-\x0D]+", " \t\x0b\x0c\r"
 _VARIABLE = "<*>"
+# Up to SHORT constant tokens a template needs the full number of documents, from LONG on just two.
+SHORT, LONG = 10, 51
+# Leaves are sent to every executor up to this many.
+BROADCAST_ROWS = 500_000
+
+
+def _documents_needed(tokens: Column, min_documents: int) -> Column:
+    """How many documents a template with so many constant tokens must have."""
+    fall = 2 + (min_documents - 2) * (LONG - tokens) / (LONG - SHORT)
+    return F.greatest(F.lit(2), F.least(F.lit(min_documents), F.ceil(fall)))
 
 
 def drop_template_lines(
@@ -27,8 +39,9 @@ def drop_template_lines(
     """Returns all rows and columns of ``documents``, with recurring lines taken out of ``text``,
     and ``dropped_lines``, their number.
 
-    A template recurs when at least ``min_documents`` different rows have a line of it and at
-    least ``min_constant`` of its tokens are constant. The row with the smallest ``doc_id`` keeps
+    A template recurs when enough different rows have a line of it and at least ``min_constant``
+    of its tokens are constant. Enough are ``min_documents`` for short templates, fewer for longer
+    ones, and two for those of over 50 constant tokens. The row with the smallest ``doc_id`` keeps
     its lines, so no passage leaves the corpus altogether. Lines under ``min_tokens`` tokens
     stay. A null text stays null; equal rows are treated alike and count as one document.
     """
@@ -44,36 +57,52 @@ def drop_template_lines(
         .withColumn("leaf", F.xxhash64(F.size("tokens"), F.slice("tokens", 1, leading_tokens)))
     )
     shared = (
-        lines.select("leaf", "row").distinct().groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf")
+        lines.select("leaf", "row", F.size("tokens").alias("size"))
+        .distinct()
+        .groupBy("leaf", "size")
+        .count()
+        .where(F.col("count") >= _documents_needed(F.col("size"), min_documents))
+        .select("leaf")
     )
-    # Stored before the join, so that Spark knows its size and shuffles no text where it is small.
+    # Stored before the join, so that its size is known and no text is shuffled where it is small.
     path = fresh_folder(spark, "line_templates")
     shared.write.parquet(f"{path}/leaves")
-    lines.join(spark.read.parquet(f"{path}/leaves"), "leaf", "left_semi").distinct().write.parquet(f"{path}/lines")
+    leaves = broadcast_if_small(spark.read.parquet(f"{path}/leaves"), BROADCAST_ROWS)
+    lines.join(leaves, "leaf", "left_semi").distinct().write.parquet(f"{path}/lines")
 
-    tokens = spark.read.parquet(f"{path}/lines").select("leaf", "row", "doc_id", "at", F.posexplode("tokens").alias("place", "token"))
+    tokens = spark.read.parquet(f"{path}/lines").select(
+        "leaf", "row", "doc_id", "at", F.size("tokens").alias("size"), F.posexplode("tokens").alias("place", "token")
+    )
     constants = (
         tokens.where(F.col("token") != _VARIABLE)
-        .groupBy("leaf", "place", "token")
+        .groupBy("leaf", "size", "place", "token")
         .count()
-        .where(F.col("count") >= min_documents)
-        .select("leaf", "place", "token", F.lit(True).alias("constant"))
+        .where(F.col("count") >= _documents_needed(F.col("size"), min_documents))
+        .select("leaf", "place", "token", F.lit(True).alias("constant"), (F.col("count") >= min_documents).alias("common"))
     )
-    part = F.when(F.col("constant"), F.xxhash64("place", "token")).otherwise(F.xxhash64("place"))
+
+    def template(constant: str) -> Column:
+        """The template of a line's tokens if those are constant for which the column holds."""
+        part = F.when(F.col(constant), F.xxhash64("place", "token")).otherwise(F.xxhash64("place"))
+        return F.struct(F.bit_xor(part).alias("template"), F.count_if(constant).alias("constants"))
+
+    # A long line has two templates: one of common tokens only, and a closer one that few lines share.
     templates = (
         tokens.join(constants, ["leaf", "place", "token"], "left")
-        .groupBy("leaf", "row", "doc_id", "at")
-        .agg(F.bit_xor(part).alias("template"), F.avg(F.col("constant").isNotNull().cast("int")).alias("share"))
-        .where(F.col("share") >= min_constant)
+        .groupBy("leaf", "row", "doc_id", "at", "size")
+        .agg(template("common").alias("wide"), template("constant").alias("close"))
+        .select("leaf", "row", "doc_id", "at", "size", F.inline(F.array_distinct(F.array("wide", "close"))))
+        .where(F.col("constants") >= min_constant * F.col("size"))
     )
-    templates.select("leaf", "template", "row", "doc_id", "at").write.parquet(f"{path}/templates")
+    templates.select("leaf", "template", "constants", "row", "doc_id", "at").write.parquet(f"{path}/templates")
     templates = spark.read.parquet(f"{path}/templates")
     recurring = (
-        templates.groupBy("leaf", "template", "row")
+        templates.groupBy("leaf", "template", "constants", "row")
         .agg(F.min("doc_id").alias("doc_id"))
-        .groupBy("leaf", "template")
+        .groupBy("leaf", "template", "constants")
         .agg(F.count("*").alias("documents"), F.min(F.struct("doc_id", "row")).alias("first"))
-        .where(F.col("documents") >= min_documents)
+        .where(F.col("documents") >= _documents_needed(F.col("constants"), min_documents))
+        .drop("constants")
     )
     dropped = (
         templates.join(recurring, ["leaf", "template"])

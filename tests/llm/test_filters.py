@@ -82,6 +82,14 @@ def test_lines_of_a_template_are_dropped_but_for_the_first(table, prose, odd_row
     assert found[103].text == prose(3, 12) and found[1].text is None and found[103].row == 7
 
 
+def test_long_lines_are_dropped_from_the_second_document_on(table, prose):
+    passage, short = prose(1, 60).replace("\n", " "), prose(2, 8)
+    rows = [(i, f"{prose(10 + i, 12)}\n{passage}\n{short}") for i in range(3)]
+    found = {r.doc_id: r for r in drop_template_lines(table(rows)).collect()}
+    assert [found[i].dropped_lines for i in range(3)] == [0, 1, 1]
+    assert found[2].text == f"{prose(12, 12)}\n{short}"
+
+
 def test_contexts_reveal_numbers_of_other_forms(table, odd_rows):
     # Made-up numbers.
     rows = [*odd_rows, *((100 + i, f"please call me at +1 (555) 010-{1000 + i} today") for i in range(8))]
