@@ -1,9 +1,9 @@
 """Quality rules with corpus-wide line counts: pages that are little but their host's boilerplate.
 
-A document first has to pass counts over its own text. Then each of its lines is hashed and
-counted over the distinct documents of its host. Lines in more documents than the limit are
-removed from all but the first document that has them, and a document that loses most of its
-words this way is rejected.
+A document first has to pass counts over its own text. Each line, without the white space around
+it, is hashed and counted over all distinct documents of its host, whether they pass or not. Lines
+in more documents than the limit are removed from all but the first passing document that has
+them, and a document that loses most of its words this way is rejected.
 """
 
 from __future__ import annotations
@@ -69,11 +69,8 @@ def text_counts(documents: DataFrame) -> DataFrame:
     )
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     normalised = F.transform(
-        "_lines",
-        lambda line: F.struct(
-            F.xxhash64(F.lower(F.regexp_replace(line, SPACE, " "))).alias("hash"),
-            F.size(F.split(F.trim(F.regexp_replace(line, SPACE, " ")), " ")).alias("words"),
-        ),
+        F.transform("_lines", lambda line: F.trim(F.regexp_replace(line, SPACE, " "))),
+        lambda line: F.struct(F.xxhash64(F.lower(line)).alias("hash"), F.size(F.split(line, " ")).alias("words")),
     )
     return (
         counted.withColumn("base_failed", failed)
@@ -89,8 +86,8 @@ def apply_line_frequency(
     (words in lines over the limit) and ``kept``.
 
     A line is over the limit when more than ``max_documents`` distinct documents of its ``host``
-    have it; exact copies of a text count once, and the document with the smallest ``doc_id``
-    keeps the line. A document is kept if it passes the base counts and at least ``min_share``
+    have it; exact copies of a text count once, and of the documents that pass the base counts the
+    one with the smallest ``doc_id`` keeps the line. A document is kept if it passes the base counts and at least ``min_share``
     of its words remain. A null text has no words and fails; a null host is a host of its own.
     Repeated rows get equal verdicts. Other columns are ignored.
     """
@@ -100,20 +97,21 @@ def apply_line_frequency(
     text_counts(rows).drop("text").write.parquet(path)
     counted = spark.read.parquet(path)
 
-    lines = counted.where(~F.col("base_failed")).select("host", "doc_id", "content", F.explode("lines").alias("line"))
-    lines = lines.groupBy("host", F.col("line.hash").alias("hash"), "doc_id", "content").agg(
+    lines = counted.select("host", "doc_id", "content", "base_failed", F.explode("lines").alias("line"))
+    lines = lines.groupBy("host", F.col("line.hash").alias("hash"), "doc_id", "content", "base_failed").agg(
         F.sum("line.words").alias("words")
     )
     frequent = (
         lines.groupBy("host", "hash", "content")
-        .agg(F.min("doc_id").alias("first"))
+        .agg(F.min(F.when(~F.col("base_failed"), F.col("doc_id"))).alias("first"))
         .groupBy("host", "hash")
         .agg(F.count("*").alias("documents"), F.min("first").alias("first"))
         .where(F.col("documents") > max_documents)
     )
     same_line = lines["host"].eqNullSafe(frequent["host"]) & (lines["hash"] == frequent["hash"])
     removed = (
-        lines.join(frequent, same_line)
+        lines.where(~F.col("base_failed"))
+        .join(frequent, same_line)
         .where(~F.col("doc_id").eqNullSafe(F.col("first")))
         .groupBy("doc_id", "content")
         .agg(F.sum("words").alias("removed_words"))

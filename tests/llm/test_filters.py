@@ -75,6 +75,16 @@ def test_boilerplate_pages_are_rejected_but_for_the_first(table, prose, odd_rows
     assert found[200].kept and not found[1].kept and found[1].n_words == 0
 
 
+def test_lines_count_in_documents_that_fail_and_with_space_around_them(table, prose):
+    notice = prose(1, 60).replace("\n", " ")
+    stub = " ".join(notice.split()[:20])
+    rows = [(i, f"{stub}\nstub{i}") for i in range(3)]
+    rows += [(10 + i, f"{space}{stub}\r\n{prose(20 + i, 35)}") for i, space in enumerate(["", "  ", "\t"])]
+    found = {r.doc_id: r for r in apply_line_frequency(table(rows), max_documents=5).collect()}
+    assert [found[10 + i].removed_words for i in range(3)] == [0, 20, 20]
+    assert [found[i].removed_words for i in range(3)] == [0, 0, 0]
+
+
 def test_lines_of_a_template_are_dropped_but_for_the_first(table, prose, odd_rows):
     rows = [*odd_rows, *((100 + i, f"{prose(i, 12)}\nPage {i} of the town archive") for i in range(6))]
     found = {r.doc_id: r for r in drop_template_lines(table(rows), min_documents=5).collect()}
