@@ -33,17 +33,16 @@ def drop_template_lines(
     documents: DataFrame,
     min_documents: int = 20,
     leading_tokens: int = 3,
-    min_tokens: int = 4,
-    min_constant: float = 0.7,
 ) -> DataFrame:
     """Returns all rows and columns of ``documents``, with recurring lines taken out of ``text``,
     and ``dropped_lines``, their number.
 
-    A template recurs when enough different rows have a line of it and at least ``min_constant``
-    of its tokens are constant. Enough are ``min_documents`` for short templates, fewer for longer
-    ones, and two for those of over 50 constant tokens. The row with the smallest ``doc_id`` keeps
-    its lines, so no passage leaves the corpus altogether. Lines under ``min_tokens`` tokens
-    stay. A null text stays null; equal rows are treated alike and count as one document.
+    A template recurs when enough different rows have a line of it. Enough are ``min_documents`` for
+    short templates, fewer for longer ones, and two for those of over 50 constant tokens. Fields with
+    digits may be any number. Where other variable words outnumber the constant ones, each further
+    one takes four times the documents, since common words alone bring lines of prose together. A
+    template needs a constant token with a letter. The row with the smallest ``doc_id`` keeps
+    its lines, so no passage leaves the corpus altogether. A null text stays null; equal rows are treated alike and count as one document.
     """
     spark = documents.sparkSession
     row_key = F.xxhash64("doc_id", "text")
@@ -53,7 +52,7 @@ def drop_template_lines(
         documents.select(row_key.alias("row"), "doc_id", F.posexplode(F.split("text", "\n", -1)).alias("at", "line"))
         .withColumn("line", F.btrim(F.coalesce(constant, "line"), F.lit(_BLANK)))
         .select("row", "doc_id", "at", F.split("line", _SPACE).alias("tokens"))
-        .where(F.size("tokens") >= min_tokens)
+        .where(F.col("tokens")[0] != "")
         .withColumn("leaf", F.xxhash64(F.size("tokens"), F.slice("tokens", 1, leading_tokens)))
     )
     shared = (
@@ -78,31 +77,43 @@ def drop_template_lines(
         .groupBy("leaf", "size", "place", "token")
         .count()
         .where(F.col("count") >= _documents_needed(F.col("size"), min_documents))
-        .select("leaf", "place", "token", F.lit(True).alias("constant"), (F.col("count") >= min_documents).alias("common"))
+        .select(
+            "leaf",
+            "place",
+            "token",
+            F.lit(True).alias("constant"),
+            (F.col("count") >= min_documents).alias("common"),
+            F.col("token").rlike(r"\p{L}").alias("word"),
+        )
     )
 
     def template(constant: str) -> Column:
         """The template of a line's tokens if those are constant for which the column holds."""
         part = F.when(F.col(constant), F.xxhash64("place", "token")).otherwise(F.xxhash64("place"))
-        return F.struct(F.bit_xor(part).alias("template"), F.count_if(constant).alias("constants"))
+        return F.struct(
+            F.bit_xor(part).alias("template"),
+            F.count_if(F.col(constant) & F.col("word")).alias("constants"),
+            F.count_if((F.col("token") != _VARIABLE) & ~F.coalesce(constant, F.lit(False))).alias("variables"),
+        )
 
     # A long line has two templates: one of common tokens only, and a closer one that few lines share.
     templates = (
         tokens.join(constants, ["leaf", "place", "token"], "left")
-        .groupBy("leaf", "row", "doc_id", "at", "size")
+        .groupBy("leaf", "row", "doc_id", "at")
         .agg(template("common").alias("wide"), template("constant").alias("close"))
-        .select("leaf", "row", "doc_id", "at", "size", F.inline(F.array_distinct(F.array("wide", "close"))))
-        .where(F.col("constants") >= min_constant * F.col("size"))
+        .select("leaf", "row", "doc_id", "at", F.inline(F.array_distinct(F.array("wide", "close"))))
+        .where("constants > 0")
     )
-    templates.select("leaf", "template", "constants", "row", "doc_id", "at").write.parquet(f"{path}/templates")
+    templates.write.parquet(f"{path}/templates")
     templates = spark.read.parquet(f"{path}/templates")
+    chance = F.pow(F.lit(4.0), F.greatest(F.lit(0), F.col("variables") - F.col("constants")))
     recurring = (
-        templates.groupBy("leaf", "template", "constants", "row")
+        templates.groupBy("leaf", "template", "constants", "variables", "row")
         .agg(F.min("doc_id").alias("doc_id"))
-        .groupBy("leaf", "template", "constants")
+        .groupBy("leaf", "template", "constants", "variables")
         .agg(F.count("*").alias("documents"), F.min(F.struct("doc_id", "row")).alias("first"))
-        .where(F.col("documents") >= _documents_needed(F.col("constants"), min_documents))
-        .drop("constants")
+        .where(F.col("documents") >= chance * _documents_needed(F.col("constants"), min_documents))
+        .select("leaf", "template", "first")
     )
     dropped = (
         templates.join(recurring, ["leaf", "template"])

@@ -100,6 +100,15 @@ def test_long_lines_are_dropped_from_the_second_document_on(table, prose):
     assert found[2].text == f"{prose(12, 12)}\n{short}"
 
 
+def test_templates_of_many_variable_fields_and_short_lines_are_dropped(table, prose):
+    # Made-up log lines.
+    log = "2024-01-01 12:00:{0} INFO request {0} served in {0} ms\nRead more\n{0} {0}"
+    rows = [(i, f"{prose(i, 12)}\n{log.format(10 + i)}") for i in range(25)]
+    found = {r.doc_id: r for r in drop_template_lines(table(rows)).collect()}
+    assert [found[i].dropped_lines for i in range(25)] == [0] + [2] * 24
+    assert found[7].text == f"{prose(7, 12)}\n17 17"
+
+
 def test_contexts_reveal_numbers_of_other_forms(table, odd_rows):
     # Made-up numbers.
     rows = [*odd_rows, *((100 + i, f"please call me at +1 (555) 010-{1000 + i} today") for i in range(8))]
