@@ -140,8 +140,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, limit: int = MAX_LABEL
     """Learns the word scores from the documents that ``labels`` (``doc_id``, ``label`` 0 or 1)
     names, at most ``limit`` of them.
 
-    Counts are of documents, and of near copies, which share their first sentence by hash order,
-    only one is read. Null labels are left out; without toxic or without clean texts nothing is
+    Counts are of documents, and of near copies, which share their first two sentences by hash
+    order, only one is read. Null labels are left out; without toxic or without clean texts nothing is
     evidence.
     """
 
@@ -154,14 +154,16 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, limit: int = MAX_LABEL
                     counts[group].update({form for word in words for form in word_forms(word)})
                 yield pd.DataFrame(counts).fillna(0).reindex(columns=GROUPS, fill_value=0).reset_index(names="form")
 
-    sentence = F.array_min(F.transform(F.split("text", r"[.\n]"), lambda part: F.xxhash64(part)))
+    parts = F.filter(F.split("text", r"[.\n]"), lambda part: part.rlike(r"\S"))
+    sentences = F.slice(F.array_sort(F.array_distinct(F.transform(parts, lambda part: F.xxhash64(part)))), 1, 2)
     rows = (
         labelled_texts(documents, labels, limit)
         .dropDuplicates(["doc_id"])
-        .withColumn("sentence", sentence)
-        .dropDuplicates(["label", "sentence"])
-        .where("sentence is not null")
-        .select("text", F.concat(F.when(F.col("label") == 1, "toxic").otherwise("clean"), F.pmod("sentence", F.lit(2))).alias("group"))
+        .where("text is not null")
+        .withColumn("sentences", sentences)
+        .dropDuplicates(["label", "sentences"])
+        .withColumn("half", F.pmod(F.coalesce(F.get("sentences", F.lit(0)), F.lit(0)), F.lit(2)))
+        .select("text", F.concat(F.when(F.col("label") == 1, "toxic").otherwise("clean"), "half").alias("group"))
         .persist()
     )
     totals = dict.fromkeys(GROUPS, 0) | {r["group"]: r["count"] for r in rows.groupBy("group").count().collect()}

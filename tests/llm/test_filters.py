@@ -10,7 +10,7 @@ from caseload.llm.line_frequency import apply_line_frequency
 from caseload.llm.line_templates import drop_template_lines
 from caseload.llm.personal_data import find_personal_data, known_spans, redact_personal_data
 from caseload.llm.similarity_join import near_duplicates
-from caseload.llm.toxicity import maximal_segments
+from caseload.llm.toxicity import fit_toxicity, maximal_segments
 
 
 def _shingles(text, n):
@@ -127,6 +127,12 @@ def test_usual_forms_of_personal_data():
     assert known_spans("9" * 100_000) == known_spans("") == []
 
 
+def test_unrelated_texts_with_blank_lines_are_all_learned_from(spark, table, prose):
+    rows = [(i, f"{prose(i, 9)}.\n\n") for i in range(50)]
+    labels = spark.createDataFrame([(i, int(i < 40)) for i in range(50)], "doc_id long, label int")
+    assert fit_toxicity(table(rows), labels).share == 0.8
+
+
 def test_maximal_segments():
     import numpy as np
 
