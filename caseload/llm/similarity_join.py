@@ -148,7 +148,8 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
     # Documents with equal sets are one member; members with equal prefix and size are one group.
     group = F.xxhash64("size", "prefix").alias("group")
     sets = sets.withColumn("group", group)
-    members = sets.where("size > 0").groupBy("content", "size", "group").agg(F.min("row").alias("row"))
+    members = sets.where("size > 0").groupBy("content", "size", "group")
+    members = members.agg(F.min("row").alias("row"), (F.count("*") > 1).alias("copied"))
     members.write.parquet(f"{path}/members")
     members = spark.read.parquet(f"{path}/members")
 
@@ -179,7 +180,7 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
 
     # And only their members need whole sets.
     several = members.groupBy("group").count().where("count > 1").select("group")
-    involved = members.join(open_groups.union(several).distinct(), "group", "left_semi").select("row", "content")
+    involved = members.join(open_groups.union(several).distinct(), "group", "left_semi").select("row", "content", "copied")
     involved.write.parquet(f"{path}/involved")
     chosen = documents.select(F.xxhash64("doc_id", "text").alias("row"), "text").join(
         broadcast_if_small(spark.read.parquet(f"{path}/involved"), BROADCAST_ROWS), "row"
@@ -188,10 +189,12 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
     def whole_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingles = Shingler(n)
         for batch in batches:
-            yield batch[["content"]].assign(hashes=[shingles(text).view(np.int64) for text in batch.text])
+            yield batch[["content", "copied"]].assign(hashes=[shingles(text).view(np.int64) for text in batch.text])
 
-    chosen.mapInPandas(whole_sets, "content long, hashes array<long>").write.parquet(f"{path}/whole")
+    chosen.mapInPandas(whole_sets, "content long, copied boolean, hashes array<long>").write.parquet(f"{path}/whole")
     whole = spark.read.parquet(f"{path}/whole")
+    # A repeated row has brought its set several times; counts of sets need it once.
+    whole = whole.where("not copied").unionByName(whole.where("copied").dropDuplicates(["content"])).drop("copied")
 
     def similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

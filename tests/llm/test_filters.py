@@ -56,6 +56,8 @@ def test_near_duplicates_finds_every_link_of_a_large_cluster(table, prose):
     assert len({component for *_, component in expected}) > 10
     found = near_duplicates(table(rows)).collect()
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == expected
+    repeated = near_duplicates(table(rows * 3)).collect()
+    assert {(r.doc_id, r.n_shingles, r.component_id) for r in repeated} == expected
 
 
 def test_digest_index_keeps_earlier_texts(spark, table, scratch):
