@@ -71,14 +71,15 @@ def line_frequency_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which document stays for each text. The table is added to a new index in two batches,
-    the larger ids first, so that the largest id stands for a text."""
+    the larger ids first, so that the largest id stands for a text. Rows without an id come last;
+    they stay where no other row has their text."""
     path = fresh_folder(spark, "exact_duplicates")
     _documents(spark, data_dir).select("doc_id", text_digest().alias("digest")).write.parquet(f"{path}/digests")
     digests = spark.read.parquet(f"{path}/digests")
     index = DigestIndex(spark, f"{path}/index")
     middle = digests.agg(((F.min("doc_id") + F.max("doc_id")) / 2).cast("long")).first()[0] or 0
     index.add(digests.where(F.col("doc_id") > middle))
-    index.add(digests.where(F.col("doc_id") <= middle))
+    index.add(digests.where((F.col("doc_id") <= middle) | F.col("doc_id").isNull()))
     sizes = digests.groupBy("digest").agg(F.count("*").alias("group_size"))
     groups = index.read().withColumnRenamed("doc_id", "keep_id").join(sizes, "digest")
     # Stored, so that both sides of the next join are shuffled and Spark can split a group of copies.
@@ -87,7 +88,7 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id",
         "keep_id",
         "group_size",
-        (F.col("doc_id") == F.col("keep_id")).alias("kept"),
+        F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.col("digest").alias("text_sha256"),
     )
 

@@ -9,6 +9,7 @@ from caseload.llm.exact_dedup import DigestIndex, text_digest
 from caseload.llm.line_frequency import apply_line_frequency
 from caseload.llm.line_templates import drop_template_lines
 from caseload.llm.personal_data import find_personal_data, known_spans, redact_personal_data
+from caseload.llm.queries import exact_duplicates
 from caseload.llm.similarity_join import near_duplicates
 from caseload.llm.toxicity import fit_toxicity, maximal_segments
 
@@ -69,6 +70,13 @@ def test_digest_index_keeps_earlier_texts(spark, table, scratch):
     assert sorted(r.doc_id for r in index.read().collect()) == [3, 5, 8]
 
 
+def test_rows_without_id_stay_where_only_they_have_a_text(spark, table, scratch):
+    rows = [(1, "a"), (9, "A"), (None, "a"), (None, "only here")]
+    table(rows).write.parquet(f"{scratch}/documents.parquet")
+    found = exact_duplicates(spark, scratch).collect()
+    assert sorted((r.doc_id or 0, r.keep_id or 0, r.kept) for r in found) == [(0, 0, True), (0, 9, False), (1, 9, False), (9, 9, True)]
+
+
 def test_boilerplate_pages_are_rejected_but_for_the_first(table, prose, odd_rows):
     notice = prose(1, 60)
     rows = [*odd_rows, *((100 + i, f"{notice}\npage{i} visits{i}") for i in range(5)), (200, prose(2, 80))]
