@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -60,7 +61,9 @@ def text_statistics(text: str | None) -> np.ndarray:
     kinds = np.bincount(_KIND_OF_BYTE[data], minlength=len(_KINDS) + 1) / len(data)
     lines = [line for line in text.split("\n") if line]
     # Junk may fill only a part of a text: the worst block of words shows it.
-    blocks = [words[i : i + BLOCK] for i in range(0, max(1, count - BLOCK // 2), BLOCK)]
+    # A short rest belongs to the last one.
+    starts = range(0, max(1, count - BLOCK // 2), BLOCK)
+    blocks = [words[a:b] for a, b in pairwise([*starts, count])]
     distinct = [len(set(b)) / len(b) for b in blocks]
     shouted = [sum(map(str.isupper, b)) / len(b) for b in blocks]
     plain = [sum(map(str.isalnum, b)) / len(b) for b in blocks]

@@ -9,6 +9,7 @@ from caseload.llm.exact_dedup import DigestIndex, text_digest
 from caseload.llm.line_frequency import apply_line_frequency
 from caseload.llm.line_templates import drop_template_lines
 from caseload.llm.personal_data import find_personal_data, known_spans, redact_personal_data
+from caseload.llm.quality import _KINDS, text_statistics
 from caseload.llm.queries import exact_duplicates
 from caseload.llm.similarity_join import near_duplicates
 from caseload.llm.toxicity import fit_toxicity, maximal_segments
@@ -137,6 +138,12 @@ def test_usual_forms_of_personal_data():
     assert known_spans("9" * 100_000) == known_spans("") == []
 
 
+def test_the_worst_block_may_be_the_end_of_a_text(prose):
+    good = prose(1, 64)
+    shouted = len(_KINDS) + 1 + 4
+    assert text_statistics(f"{good} {'JUNK ' * 32}")[shouted] > text_statistics(good)[shouted]
+
+
 def test_unrelated_texts_with_blank_lines_are_all_learned_from(spark, table, prose):
     rows = [(i, f"{prose(i, 9)}.\n\n") for i in range(50)]
     labels = spark.createDataFrame([(i, int(i < 40)) for i in range(50)], "doc_id long, label int")
