@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from caseload.llm.best_fit import pack_whole
+from caseload.llm.divergence import audit_sources
 from caseload.llm.exact_dedup import DigestIndex, text_digest
 from caseload.llm.line_frequency import apply_line_frequency
 from caseload.llm.line_templates import drop_template_lines
@@ -44,6 +46,12 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def few_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which piece of which document stands where when whole documents fill as few sequences as
+    possible."""
+    return pack_whole(_documents(spark, data_dir), default_tokenizer_file()).drop("ids")
+
+
 @F.pandas_udf(T.LongType())
 def _ids_crc32(ids: pd.Series) -> pd.Series:
     return ids.map(lambda x: zlib.crc32(np.asarray(x, "<u4").tobytes()))
@@ -168,3 +176,8 @@ def piece_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
         _ids_crc32("ids").alias("ids_crc32"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and which words each overuses."""
+    return audit_sources(_documents(spark, data_dir))

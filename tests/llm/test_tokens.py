@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import itertools
-from collections import defaultdict
+import zlib
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 from caseload.llm import packing
+from caseload.llm.best_fit import best_fit, pack_whole
 from caseload.llm.packing import pack
 from caseload.llm.segmentation import Segmenter, best_segmentations, decode, default_piece_model
 from caseload.llm.token_files import read_token_files, write_token_files
@@ -107,3 +109,38 @@ def test_segmentations_decode_to_the_text(table, odd_rows):
     assert {(r.doc_id, r.text) for r in found} == {(i, text or "") for i, text in rows}
     scores = [r.score for r in sorted(found, key=lambda r: r["rank"]) if r.doc_id == 10]
     assert len(scores) == 3 and scores == sorted(scores, reverse=True)
+
+
+@pytest.mark.parametrize("rule", ["norm", "dot"])
+def test_best_fit_keeps_every_capacity_and_leaves_no_room_for_another_piece(rule):
+    lengths = np.sort(np.random.default_rng(3).integers(1, 200, 400))[::-1]
+    capacities = (256, 4, 30_000)
+    bins = best_fit(lengths, capacities, rule=rule)
+    used = np.stack([np.bincount(bins, lengths), np.bincount(bins), np.bincount(bins, lengths**2)])
+    alone = used[1] == 1
+    assert (used[:, ~alone] <= np.array(capacities)[:, None]).all()
+    # A sequence opened later holds no piece that an earlier one could still have taken.
+    last = [(lengths[bins == b][0], b) for b in range(bins.max() + 1)]
+    for length, b in last:
+        room = (used[0, :b] + length <= 256) & (used[1, :b] < 4) & (used[2, :b] + length**2 <= 30_000)
+        assert not room.any()
+
+
+def test_whole_documents_fill_few_sequences(table, tokenizer_file, odd_rows, prose):
+    big = 1 << 60
+    rows = odd_rows + [(big + i, prose(i, 5 + 11 * i)) for i in range(60)]
+    pieces = pack_whole(table(rows), tokenizer_file, window=256).collect()
+    assert Counter(p.doc_id for p in pieces if p.piece == 0) == Counter(r[0] for r in rows)
+    expected, sequences = {i: [*_ids(tokenizer_file, text), 2] for i, text in dict(rows).items()}, defaultdict(list)
+    for p in pieces:
+        ids = expected[p.doc_id]
+        assert np.frombuffer(p.ids, "<u4").tolist() == ids[p.start : p.start + p.length]
+        assert p.start == (0 if p.piece == 0 else (len(ids) - 1) % 256 + 1 + 256 * (p.piece - 1))
+        assert p.ids_crc32 == zlib.crc32(p.ids)
+        sequences[p.sequence_id].append((p.offset, p.length))
+    for found in sequences.values():
+        ends = list(itertools.accumulate(n for _, n in sorted(found)))
+        assert [o for o, _ in sorted(found)] == [0, *ends[:-1]] and ends[-1] <= 256
+    total = sum(p.length for p in pieces)
+    assert len(sequences) <= 1.05 * total / 256 + 1
+    assert pack_whole(table([]), tokenizer_file).count() == 0
