@@ -24,3 +24,8 @@ def match_key(col: Column) -> Column:
 def trim_fold(col: Column) -> Column:
     """Trimmed (any white space) and case-folded value."""
     return F.lower(F.regexp_replace(col, _EDGE_WS, ""))
+
+
+def without_spaces(col: Column) -> Column:
+    """The value without any white space."""
+    return F.regexp_replace(col, _WS, "")

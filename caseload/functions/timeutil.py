@@ -29,3 +29,13 @@ def utc_week_start(ts: Column) -> Column:
 def hours_between(later: Column, earlier: Column) -> Column:
     """later − earlier in hours, as double."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / float(MICROS_PER_HOUR)
+
+
+def utc_month(ts: Column) -> Column:
+    """The UTC calendar month of a timestamp, as months since January of year 0."""
+    return F.year(utc_date(ts)) * 12 + F.month(utc_date(ts)) - 1
+
+
+def month_start(month: Column) -> Column:
+    """The first day of a month given as ``utc_month`` gives it."""
+    return F.make_date(F.floor(month / 12).cast("int"), F.pmod(month, F.lit(12)) + 1, F.lit(1))

@@ -10,15 +10,16 @@ import os
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from caseload.operators import quality, rules, versions
+from caseload.operators import households, quality, rules, versions
 from caseload.operators.loading import split_by_constraints
 from caseload.operators.versions import current_cases as reduce_to_current
-from caseload.plans.common import CURRENT_CASES_CTE, cases_from, name_key_sql
-from caseload.schema import CASE_COLUMNS, CASE_REGISTER_SCHEMA
+from caseload.plans.common import CURRENT_CASES_CTE, WS_RE2, cases_from, name_key_sql
+from caseload.schema import CASE_COLUMNS, CASE_REGISTER_SCHEMA, CASE_SCHEMA
 from caseload.session import workspace
 from caseload.sources.readers import read_camp_sites, read_case_register
-from caseload.sources.tables import create_table_if_absent, overwrite
+from caseload.sources.tables import create_table_if_absent, last_version, name_table, overwrite, write_version
 
 _W = f"WITH {CURRENT_CASES_CTE}"
 _ALL = ", ".join(CASE_COLUMNS)
@@ -60,7 +61,7 @@ def load_case_table_into(
 
 def load_case_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loads the register of ``data_dir`` into a case table under the checkpoint folder."""
-    base = workspace(spark, "case_table", os.path.abspath(data_dir))
+    base = workspace(spark, "case_table", data_dir)
     return load_case_table_into(
         spark,
         read_case_register(spark, data_dir),
@@ -69,6 +70,33 @@ def load_case_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def create_case_table(spark: SparkSession, data_dir: str, name: str = "aid_data") -> DataFrame:
+    """The case table under a lasting name, for SQL in this and later sessions.
+
+    The loaded cases of the register are stored as a new version beside earlier ones, and the named
+    table is then switched to it, so a query never meets a half-written table and cases that left
+    the register are gone. The name lasts as long as the session's catalog: with a shared metastore
+    for all later sessions. Without one, ``open_case_table`` names the stored cases again.
+    """
+    folder = _named_table_folder(spark, name)
+    loaded, _ = split_by_constraints(reduce_to_current(read_case_register(spark, data_dir), keep_entered_at=False))
+    return name_table(spark, name, write_version(loaded, folder), CASE_SCHEMA)
+
+
+def open_case_table(spark: SparkSession, name: str = "aid_data") -> DataFrame:
+    """Names the cases that the last ``create_case_table`` stored, for sessions whose catalog doesn't
+    outlast the application."""
+    folder = _named_table_folder(spark, name)
+    number = last_version(spark, folder)
+    if number is None:
+        raise ValueError(f"no case table named {name} has been stored")
+    return name_table(spark, name, f"{folder}/version={number}", CASE_SCHEMA)
+
+
+def _named_table_folder(spark: SparkSession, name: str) -> str:
+    return workspace(spark, "named_tables") + f"/{name}"
+
+
 _LOADABLE = " AND ".join(
     [f"{c} IS NOT NULL" for c in CASE_COLUMNS]
     + [
@@ -81,6 +109,9 @@ _LOADABLE = " AND ".join(
 LOAD_CASE_TABLE_SQL = f"""{_W}
 SELECT {_ALL}, Entered_At FROM cases WHERE {_LOADABLE}"""
 
+CREATE_CASE_TABLE_SQL = f"""{_W}
+SELECT {_ALL} FROM cases WHERE {_LOADABLE}"""
+
 
 # ---------------------------------------------------------------- audits
 
@@ -250,6 +281,53 @@ FROM (SELECT c.*, {_CAMP_CANON} AS camp_c,
       FROM cases c)"""
 
 
+# ---------------------------------------------------------------- clean register
+
+def clean_case_register_into(
+    spark: SparkSession, register: DataFrame, camp_sites: DataFrame, clean_folder: str, quarantine_folder: str
+) -> DataFrame:
+    """Stores one sound row per household, and faulty households with every rule they break, each as
+    a new version of its table; returns the clean one."""
+    checked = households.checked_households(register, camp_sites).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        sound = F.size("Broken_Rules") == 0
+        clean = write_version(checked.where(sound).select("Household_ID", *CASE_COLUMNS[1:], "Entered_At", "Merged_IDs"), clean_folder)
+        write_version(checked.where(~sound), quarantine_folder)
+    finally:
+        checked.unpersist()
+    return spark.read.parquet(clean)
+
+
+def clean_case_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per household, with misspelt identifiers merged and faulty households set aside."""
+    base = workspace(spark, "clean_register", data_dir)
+    return clean_case_register_into(
+        spark, read_case_register(spark, data_dir), read_camp_sites(spark, data_dir), f"{base}/households", f"{base}/quarantine"
+    )
+
+
+_HOUSEHOLD = f"regexp_replace(regexp_replace(upper(Case_ID), '{WS_RE2}+', '', 'g'), '-DUP$', '')"
+
+CLEAN_CASE_REGISTER_SQL = f"""WITH r AS (SELECT *, {_HOUSEHOLD} AS Household_ID FROM aid_cases),
+c AS (
+  SELECT *, (SELECT count(DISTINCT o.Case_ID) FROM r o WHERE o.Household_ID = r.Household_ID) AS n FROM r
+  QUALIFY row_number() OVER (PARTITION BY Household_ID ORDER BY Entered_At DESC, Case_ID <> Household_ID, Case_ID) = 1
+)
+SELECT Household_ID, Camp, Family_Size, Vulnerability_Category, Vulnerability_Score, Aid_Type, Eligibility_Status,
+       Distribution_Status, Registration_Date, Cycle, Entered_At, CAST(n AS BIGINT) AS Merged_IDs
+FROM (SELECT Household_ID, {_CAMP_CANON} AS Camp, Family_Size,
+             {_canon_sql("Vulnerability_Category", _CANON["Vulnerability_Category"])} AS Vulnerability_Category,
+             Vulnerability_Score, {_canon_sql("Aid_Type", _CANON["Aid_Type"])} AS Aid_Type,
+             {_canon_sql("Eligibility_Status", _CANON["Eligibility_Status"])} AS Eligibility_Status,
+             {_canon_sql("Distribution_Status", _CANON["Distribution_Status"])} AS Distribution_Status,
+             Registration_Date, {_canon_sql("Cycle", _CANON["Cycle"])} AS Cycle, Entered_At, n
+      FROM c)
+WHERE Camp IS NOT NULL AND Vulnerability_Category IS NOT NULL AND Aid_Type IS NOT NULL AND Eligibility_Status IS NOT NULL
+  AND Distribution_Status IS NOT NULL AND Cycle IS NOT NULL AND length(Household_ID) BETWEEN 1 AND 10
+  AND Family_Size BETWEEN 1 AND 12 AND Vulnerability_Score BETWEEN 0 AND 100
+  AND Registration_Date <= CAST(timezone('UTC', Entered_At) AS DATE)"""
+
+
 # ---------------------------------------------------------------- version history
 
 def case_history(spark: SparkSession, data_dir: str) -> DataFrame:

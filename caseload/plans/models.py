@@ -213,7 +213,7 @@ def ml_pattern_detection_into(spark: SparkSession, cases: DataFrame, out_dir: st
 
 def ml_pattern_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Anomaly flags, labelled segments and delay risk for every case, exported as CSV."""
-    out = workspace(spark, "pattern_detection", os.path.abspath(data_dir))
+    out = workspace(spark, "pattern_detection", data_dir)
     return ml_pattern_detection_into(spark, cases_from(spark, data_dir), out)
 
 

@@ -88,7 +88,7 @@ def monitoring_reports_run_into(spark: SparkSession, cases: DataFrame, out_dir:
 
 def monitoring_reports_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen monitoring reports over the register of ``data_dir``."""
-    out = workspace(spark, "monitoring_reports", os.path.abspath(data_dir))
+    out = workspace(spark, "monitoring_reports", data_dir)
     return monitoring_reports_run_into(spark, materialized_cases(spark, data_dir), out)
 
 
@@ -105,7 +105,7 @@ def workbook_sheets(cases: DataFrame) -> list[tuple[str, DataFrame]]:
 
 def workbook_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the three workbook sheets as CSV files with headers."""
-    out = workspace(spark, "workbook", os.path.abspath(data_dir))
+    out = workspace(spark, "workbook", data_dir)
     return write_outputs(spark, workbook_sheets(materialized_cases(spark, data_dir)), out, fmt="csv")
 
 
@@ -144,7 +144,7 @@ def bi_report_refresh(
     cycles: Sequence[str] | None = None,
 ) -> DataFrame:
     """Refreshes the interactive report's tables for the chosen slicers (default: all)."""
-    out = workspace(spark, "bi_report", os.path.abspath(data_dir))
+    out = workspace(spark, "bi_report", data_dir)
     return write_outputs(spark, report_pages(materialized_cases(spark, data_dir), aid_types, cycles), out)
 
 
@@ -186,5 +186,5 @@ def dashboard_tables(cases: DataFrame, seed: int = 42) -> list[tuple[str, DataFr
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refreshes every dashboard table for the register of ``data_dir``."""
-    out = workspace(spark, "dashboards", os.path.abspath(data_dir))
+    out = workspace(spark, "dashboards", data_dir)
     return write_outputs(spark, dashboard_tables(materialized_cases(spark, data_dir)), out)

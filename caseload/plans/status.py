@@ -110,7 +110,7 @@ def apply_status_updates_into(
 
 def apply_status_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each household with its latest reported delivery status, via the stored status table."""
-    base = workspace(spark, "case_status", os.path.abspath(data_dir))
+    base = workspace(spark, "case_status", data_dir)
     register = read_case_register(spark, data_dir)
     return apply_status_updates_into(
         spark,
@@ -130,11 +130,13 @@ _CANON_STATUS = (
 )
 _REPORTS = "reports AS (SELECT DISTINCT * FROM status_updates)"
 
-APPLY_STATUS_UPDATES_SQL = f"""WITH {CURRENT_CASES_CTE}, {_REPORTS},
-usable AS (
+USABLE_REPORTS_CTE = f"""{_REPORTS}, usable AS (
   SELECT Case_ID, Updated_At, Received_At, Update_ID, {_CANON_STATUS} AS s FROM reports
   WHERE {_CANON_STATUS} IS NOT NULL
-), winner AS (
+)"""
+
+APPLY_STATUS_UPDATES_SQL = f"""WITH {CURRENT_CASES_CTE}, {USABLE_REPORTS_CTE},
+winner AS (
   SELECT * FROM usable
   QUALIFY row_number() OVER (PARTITION BY Case_ID ORDER BY Updated_At DESC, Received_At DESC, Update_ID DESC) = 1
 )
@@ -149,7 +151,7 @@ FROM cases c LEFT JOIN winner w USING (Case_ID)"""
 def quarantine_status_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the distinct status reports that cannot be applied, with the first failing reason,
     to a quarantine table and returns the stored table. A rerun replaces it with equal rows."""
-    path = os.path.join(workspace(spark, "quarantined_reports", os.path.abspath(data_dir)), "reports")
+    path = os.path.join(workspace(spark, "quarantined_reports", data_dir), "reports")
     overwrite(ops.quarantine_status_updates(read_status_updates(spark, data_dir), read_case_register(spark, data_dir)), path)
     return spark.read.parquet(path)
 

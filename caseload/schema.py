@@ -64,6 +64,16 @@ STATUS_UPDATES_SCHEMA = T.StructType(
     ]
 )
 
+DELIVERIES_SCHEMA = T.StructType(
+    [
+        T.StructField("Delivery_ID", T.LongType()),
+        T.StructField("Case_ID", T.StringType()),
+        T.StructField("Aid_Type", T.StringType()),
+        T.StructField("Delivered_On", T.DateType()),
+        T.StructField("Recorded_At", T.TimestampType()),
+    ]
+)
+
 # Maximum text lengths declared for the case table (characters).
 MAX_LENGTHS = {
     "Case_ID": 10,

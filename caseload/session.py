@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -66,6 +67,11 @@ def _strip_file_scheme(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
+def _full_address(path: str) -> str:
+    """An absolute path; addresses with a scheme, such as ``s3a://``, are complete as they are."""
+    return path if re.match(r"[A-Za-z][\w+.-]*:", path) else os.path.abspath(path)
+
+
 def workspace(spark: SparkSession, job: str, *inputs: str, fresh: bool = False) -> str:
     """A folder for one job's stored tables, under the checkpoint root.
 
@@ -73,7 +79,7 @@ def workspace(spark: SparkSession, job: str, *inputs: str, fresh: bool = False)
     finds its own earlier tables (which idempotence needs). ``fresh`` gives a new folder per
     call instead.
     """
-    key = hashlib.sha1("\x00".join(inputs).encode()).hexdigest()[:12]
+    key = hashlib.sha1("\x00".join(map(_full_address, inputs)).encode()).hexdigest()[:12]
     if fresh:
         key += "-" + uuid.uuid4().hex[:8]
     return os.path.join(checkpoint_root(spark), "caseload", job, key)

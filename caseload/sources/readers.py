@@ -17,12 +17,14 @@ from caseload.schema import (
     CAMP_SITES_SCHEMA,
     CASE_REGISTER_SCHEMA,
     CASE_SCHEMA,
+    DELIVERIES_SCHEMA,
     STATUS_UPDATES_SCHEMA,
 )
 
 CASE_REGISTER = "aid_cases"
 CAMP_SITES = "camp_sites"
 STATUS_UPDATES = "status_updates"
+DELIVERIES = "deliveries"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -33,7 +35,8 @@ def table_path(data_dir: str, name: str) -> str:
 def _read(spark: SparkSession, path: str, schema: T.StructType, fmt: str) -> DataFrame:
     reader = spark.read.schema(schema).format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", "true")
+        # Quoted values may hold line breaks.
+        reader = reader.option("header", "true").option("multiLine", "true").option("escape", '"')
     return reader.load(path)
 
 
@@ -52,6 +55,11 @@ def read_status_updates(spark: SparkSession, data_dir: str, fmt: str = "parquet"
     return _read(spark, table_path(data_dir, STATUS_UPDATES), STATUS_UPDATES_SCHEMA, fmt)
 
 
+def read_deliveries(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Every entered version of every delivery record."""
+    return _read(spark, table_path(data_dir, DELIVERIES), DELIVERIES_SCHEMA, fmt)
+
+
 def load_cases(spark: SparkSession, source, fmt: str = "parquet") -> DataFrame:
     """The typed case table from a file path, a pandas frame or an existing DataFrame.
 

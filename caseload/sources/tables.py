@@ -49,23 +49,51 @@ def create_table_if_absent(spark: SparkSession, path: str, schema: T.StructType,
     return True
 
 
-def register_view(spark: SparkSession, path: str, name: str, schema: T.StructType | None = None) -> DataFrame:
-    """Reads a stored table and registers it under ``name`` so that users can query it in SQL."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.parquet(path)
-    df.createOrReplaceTempView(name)
-    return df
-
-
-def create_case_table(cases: DataFrame, path: str, name: str) -> DataFrame:
-    """Stores ``cases`` at ``path`` unless a table is already there, and registers the stored
-    table under ``name`` so that users can query it in SQL. An existing table is kept as it is."""
-    spark = cases.sparkSession
-    if not path_exists(spark, path):
-        cases.write.mode("ignore").parquet(path)
-    return register_view(spark, path, name, cases.schema)
+def last_version(spark: SparkSession, folder: str) -> int | None:
+    """The number of the newest complete version that ``write_version`` stored in ``folder``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not system.exists(path):
+        return None
+    names = [status.getPath().getName() for status in system.listStatus(path) if status.isDirectory()]
+    numbers = sorted((int(n.removeprefix("version=")) for n in names if n.startswith("version=")), reverse=True)
+    return next((n for n in numbers if path_exists(spark, f"{folder}/version={n}/_SUCCESS")), None)
+
+
+def write_version(df: DataFrame, folder: str) -> str:
+    """Stores ``df`` as a new version beside the earlier ones, which stay readable, and returns its
+    path. A run that stops half-way leaves an incomplete version, which nothing reads."""
+    spark = df.sparkSession
+    number = (last_version(spark, folder) or 0) + 1
+    while path_exists(spark, f"{folder}/version={number}"):
+        number += 1
+    df.write.parquet(f"{folder}/version={number}")
+    return f"{folder}/version={number}"
+
+
+def read_version(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """The newest complete version in ``folder``; an empty table if there is none."""
+    number = last_version(spark, folder)
+    return spark.createDataFrame([], schema) if number is None else spark.read.schema(schema).parquet(f"{folder}/version={number}")
+
+
+def name_table(spark: SparkSession, name: str, path: str, schema: T.StructType) -> DataFrame:
+    """Gives the stored table at ``path`` a name in the session's catalog.
+
+    The named table is created only if it is absent; an existing one is switched to ``path`` in one
+    step, so queries see either all of its old rows or all of the new ones. An existing table with
+    other columns is left alone and raises an error.
+    """
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    location = path.replace("'", "\\'")
+    if spark.catalog.tableExists(name):
+        found = [(f.name, f.dataType) for f in spark.table(name).schema.fields]
+        if found != [(f.name, f.dataType) for f in schema.fields]:
+            raise ValueError(f"table {name} exists with other columns")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING PARQUET LOCATION '{location}'")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
 
 
 def overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -82,6 +110,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     (
         df.write.mode("overwrite")
         .option("header", "true")
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)

@@ -127,5 +127,5 @@ def streaming_camp_distribution_rate_into(
 def streaming_camp_distribution_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Camp distribution rates from the streamed register of ``data_dir``."""
     folder, pattern = source_of(spark, data_dir, CASE_REGISTER)
-    base = workspace(spark, "streaming_camp_distribution_rate", os.path.abspath(data_dir))
+    base = workspace(spark, "streaming_camp_distribution_rate", data_dir)
     return streaming_camp_distribution_rate_into(spark, folder, base, pattern)

@@ -64,5 +64,5 @@ def incremental_case_load_into(
 def incremental_case_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streams the register of ``data_dir`` into a case table under the checkpoint folder."""
     folder, pattern = source_of(spark, data_dir, CASE_REGISTER)
-    base = workspace(spark, "incremental_case_load", os.path.abspath(data_dir))
+    base = workspace(spark, "incremental_case_load", data_dir)
     return incremental_case_load_into(spark, folder, base, pattern)

@@ -59,7 +59,7 @@ def status_stream_merge_into(
 def status_stream_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streams the status reports of ``data_dir`` into the case-status table of its cases."""
     folder, pattern = source_of(spark, data_dir, STATUS_UPDATES)
-    base = workspace(spark, "status_stream_merge", os.path.abspath(data_dir))
+    base = workspace(spark, "status_stream_merge", data_dir)
     return status_stream_merge_into(
         spark,
         cases_from(spark, data_dir, ["Distribution_Status"], keep_entered_at=True),

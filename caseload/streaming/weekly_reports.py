@@ -63,5 +63,5 @@ def weekly_status_reports_into(
 def weekly_status_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly report counts from the streamed status reports of ``data_dir``."""
     folder, pattern = source_of(spark, data_dir, STATUS_UPDATES)
-    base = workspace(spark, "weekly_status_reports", os.path.abspath(data_dir))
+    base = workspace(spark, "weekly_status_reports", data_dir)
     return weekly_status_reports_into(spark, folder, base, pattern)

@@ -10,7 +10,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-VIEWS = ["aid_cases", "camp_sites", "status_updates"]
+VIEWS = ["aid_cases", "camp_sites", "status_updates", "deliveries"]
 
 
 def canon(v):

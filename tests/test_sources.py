@@ -1,16 +1,18 @@
-"""Readers and stored tables: exact round trips through CSV and pandas, create-if-absent with
-a SQL view, and the bucketed keep-the-greater upsert."""
+"""Readers and stored tables: exact round trips through CSV and pandas, named tables with
+versions, and the bucketed keep-the-greater upsert."""
 
 from __future__ import annotations
 
 import datetime
 import os
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from caseload.schema import CASE_SCHEMA
 from caseload.sources.readers import load_cases, read_case_register, table_path
-from caseload.sources.tables import create_case_table, max_merge, read_keyed, write_csv
+from caseload.sources.tables import max_merge, name_table, read_keyed, read_version, write_csv, write_version
 from tests.helpers import assert_same
 
 
@@ -30,14 +32,33 @@ def test_pandas_frame_gets_declared_types(spark, small_dir):
     assert_same(back, cases.toPandas())
 
 
-def test_create_case_table_keeps_existing_table(spark, small_dir, scratch):
+def test_a_named_table_switches_between_versions(spark, small_dir, scratch):
     cases = load_cases(spark, table_path(small_dir, "aid_cases"))
-    path = os.path.join(scratch, "case_table")
-    create_case_table(cases, path, "case_table_view")
-    first = spark.sql("SELECT count(*) AS n FROM case_table_view").first()["n"]
-    assert first == cases.count()
-    create_case_table(cases.limit(3), path, "case_table_view")
-    assert spark.sql("SELECT count(*) AS n FROM case_table_view").first()["n"] == first
+    name = "switched_cases"
+    old = name_table(spark, name, write_version(cases, scratch), CASE_SCHEMA)
+    assert spark.newSession().sql(f"SELECT count(*) FROM {name}").first()[0] == cases.count()
+    new = name_table(spark, name, write_version(cases.limit(3), scratch), CASE_SCHEMA)
+    assert (spark.newSession().table(name).count(), new.count(), old.count()) == (3, 3, cases.count())
+    with pytest.raises(ValueError, match="other columns"):
+        name_table(spark, name, scratch, T.StructType(CASE_SCHEMA.fields[:2]))
+
+
+def test_an_incomplete_version_is_not_read(spark, scratch):
+    numbers = spark.range(3)
+    write_version(numbers, scratch)
+    os.makedirs(os.path.join(scratch, "version=2"))
+    assert read_version(spark, scratch, numbers.schema).count() == 3
+    assert write_version(numbers.limit(1), scratch).endswith("version=3")
+    assert read_version(spark, scratch, numbers.schema).count() == 1
+    assert read_version(spark, os.path.join(scratch, "none"), numbers.schema).count() == 0
+
+
+def test_csv_values_may_hold_line_breaks_and_quotes(spark, scratch):
+    odd = 'Camp "Amber"\nEast, 2\\'
+    cases = spark.createDataFrame([("HH-1", odd), ("HH-2", "Camp Cedar")], "Case_ID string, Camp string")
+    cases = cases.select(*[F.col(f.name) if f.name in cases.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in CASE_SCHEMA])
+    write_csv(cases, f"{scratch}/cases")
+    assert {r.Case_ID: r.Camp for r in load_cases(spark, f"{scratch}/cases", fmt="csv").collect()} == {"HH-1": odd, "HH-2": "Camp Cedar"}
 
 
 def _versions(spark, rows):
