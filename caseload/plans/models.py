@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from caseload.operators import anomaly, features, models, risk, segments
 from caseload.plans.common import CURRENT_CASES_CTE, cases_from
 from caseload.session import checkpoint_root, workspace
-from caseload.sources.tables import overwrite, write_csv
+from caseload.sources.tables import overwrite, write_csv, write_version
 
 _W = f"WITH {CURRENT_CASES_CTE}"
 _CODE_COLUMNS = ["Camp", "Vulnerability_Category", "Aid_Type", "Cycle", "Eligibility_Status"]
@@ -148,6 +148,22 @@ def delay_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.delay_probabilities(model, split).select("Case_ID", "Split", "Delay_Risk", "Delay_Probability")
 
 
+def evaluate_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall, F1 and accuracy of the fitted delay model on the test split, written beside
+    the dashboard's other model tables."""
+    split, model = _fitted(spark, data_dir)
+    path = os.path.join(workspace(spark, "dashboards", data_dir), "delay_model_report")
+    # One partition: the report has three rows.
+    overwrite(risk.classification_report(models.predict_delay(split, model)).coalesce(1), path)
+    return spark.read.parquet(path)
+
+
+def pending_delay_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each eligible household still awaiting its delivery gets it late."""
+    checkpoint_root(spark)
+    return models.pending_delay_forecast(cases_from(spark, data_dir))
+
+
 # ---------------------------------------------------------------- the full run
 
 ENRICHED_SCHEMA = T.StructType(
@@ -201,14 +217,16 @@ def detect_patterns(
 
 
 def ml_pattern_detection_into(spark: SparkSession, cases: DataFrame, out_dir: str) -> DataFrame:
-    """Runs ``detect_patterns`` and writes the enriched table as CSV (header, NULL as an empty
-    field, replacing earlier output) and the skipped case IDs; returns the table read back."""
+    """Runs ``detect_patterns`` and stores the enriched table, the same as CSV for other tools (header,
+    NULL as an empty field, replacing earlier output) and the skipped case IDs; returns the stored
+    table."""
     enriched, skipped = detect_patterns(cases)
-    table = os.path.join(out_dir, "enriched_cases")
-    write_csv(enriched, table)
+    table = write_version(enriched, os.path.join(out_dir, "enriched_cases_stored"))
+    stored = spark.read.schema(ENRICHED_SCHEMA).parquet(table)
+    write_csv(stored, os.path.join(out_dir, "enriched_cases"))
     overwrite(skipped, os.path.join(out_dir, "skipped_cases"))
     cases.unpersist()
-    return spark.read.schema(ENRICHED_SCHEMA).option("header", "true").csv(table)
+    return stored
 
 
 def ml_pattern_detection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,9 +242,11 @@ __all__ = [
     "delay_probabilities",
     "delay_training_set",
     "detect_patterns",
+    "evaluate_delay_model",
     "feature_importances",
     "label_encode",
     "ml_pattern_detection",
+    "pending_delay_forecast",
     "predict_delay",
     "standardize",
     "train_test_split",

@@ -180,6 +180,7 @@ def dashboard_tables(cases: DataFrame, seed: int = 42) -> list[tuple[str, DataFr
         ("risk_level_counts", risk.risk_level_counts(probs)),
         ("top_risk_cases", risk.top_risk_cases(cases.join(probs, "Case_ID", "inner"))),
         ("feature_importances", importances),
+        ("delay_model_report", risk.classification_report(models.predict_delay(split, model))),
     ]
     return tables
 

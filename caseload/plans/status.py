@@ -1,9 +1,5 @@
 """Status-report jobs: merge field reports into the stored case-status table, quarantine the
 unusable ones, and report timeliness per field team and volume per event-time week.
-
-The case-status table holds one row per case: its stored status and entry time plus the fields
-of the winning report so far. Merging keeps the greater report per case, which is idempotent
-and order-independent; only the Case_ID buckets the reports touch are rewritten.
 """
 
 from __future__ import annotations
@@ -11,85 +7,23 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from caseload.operators import status as ops
 from caseload.plans.common import CURRENT_CASES_CTE, WS_RE2, cases_from, pct_sql
 from caseload.session import workspace
 from caseload.sources.readers import read_case_register, read_status_updates
-from caseload.sources.tables import (
-    BUCKET,
-    DEFAULT_BUCKETS,
-    overwrite,
-    path_exists,
-    read_buckets,
-    read_keyed,
-    rewrite_buckets,
-    touched_buckets,
-    with_bucket,
-)
+from caseload.sources.tables import overwrite, write_version
 
-STATE_SCHEMA = T.StructType(
+STATUS_SCHEMA = T.StructType(
     [
         T.StructField("Case_ID", T.StringType()),
-        T.StructField("Case_Status", T.StringType()),
-        T.StructField("Entered_At", T.TimestampType()),
-        T.StructField("Report_Updated_At", T.TimestampType()),
-        T.StructField("Report_Received_At", T.TimestampType()),
-        T.StructField("Report_Update_ID", T.LongType()),
-        T.StructField("Report_Status", T.StringType()),
+        T.StructField("Distribution_Status", T.StringType()),
+        T.StructField("Status_Source", T.StringType()),
+        T.StructField("Status_Since", T.TimestampType()),
+        T.StructField("Last_Update_ID", T.LongType()),
     ]
 )
-_STATE_COLUMNS = [f.name for f in STATE_SCHEMA.fields]
-
-
-def refresh_case_status_table(spark: SparkSession, cases: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Brings the case-status table in line with the current cases: new households are added,
-    known ones get their latest entry, and every household keeps its winning report."""
-    state = with_bucket(ops.case_status_state(cases), "Case_ID", buckets).select(*_STATE_COLUMNS, BUCKET)
-    if not path_exists(spark, path):
-        overwrite(state, path, partition_by=[BUCKET])
-        return
-    entry = F.struct("Entered_At", "Case_Status")
-    stored = read_buckets(spark, path, STATE_SCHEMA, "Case_ID", list(range(buckets)))
-    merged = (
-        stored.select(*_STATE_COLUMNS, BUCKET)
-        .unionByName(state)
-        .groupBy("Case_ID", BUCKET)
-        .agg(F.max(entry).alias("_entry"), F.max(ops.report_struct()).alias("_report"))
-        .select("Case_ID", "_entry.*", "_report.*", BUCKET)
-        .select(*_STATE_COLUMNS, BUCKET)
-    )
-    rewrite_buckets(merged, path)
-
-
-def merge_reports(spark: SparkSession, path: str, reports: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merges a batch of reports into the case-status table (upsert keyed by Case_ID).
-
-    Per touched case the greater of the stored and the new winning report is kept, so a
-    replayed or repeated batch changes nothing. A report naming no stored case waits in the table,
-    without an entry, until the register has its household.
-    """
-    winners = with_bucket(ops.latest_usable_reports(reports), "Case_ID", buckets)
-    touched = touched_buckets(winners)
-    if not touched:
-        return
-    stored = read_buckets(spark, path, STATE_SCHEMA, "Case_ID", touched)
-    w = winners.select("Case_ID", BUCKET, ops.report_struct().alias("_new"))
-    merged = stored.join(w, ["Case_ID", BUCKET], "full").select(
-        "Case_ID",
-        "Case_Status",
-        "Entered_At",
-        F.greatest(ops.report_struct(), F.col("_new")).alias("_r"),
-        BUCKET,
-    ).select("Case_ID", "Case_Status", "Entered_At", "_r.*", BUCKET)
-    rewrite_buckets(merged, path)
-
-
-def read_case_status(spark: SparkSession, path: str) -> DataFrame:
-    """The delivery status each stored case carries now."""
-    return ops.status_view(read_keyed(spark, path, STATE_SCHEMA).where("Entered_At is not null"))
 
 
 def apply_status_updates_into(
@@ -97,27 +31,26 @@ def apply_status_updates_into(
     cases: DataFrame,
     reports: DataFrame,
     register: DataFrame,
-    state_path: str,
-    quarantine_path: str,
+    status_folder: str,
+    quarantine_folder: str,
 ) -> DataFrame:
-    """Upserts ``reports`` into the case-status table at ``state_path`` and sets aside the
-    unusable reports at ``quarantine_path``. Rerunning with the same reports changes nothing."""
-    refresh_case_status_table(spark, cases, state_path)
-    merge_reports(spark, state_path, reports)
-    overwrite(ops.quarantine_status_updates(reports, register), quarantine_path)
-    return read_case_status(spark, state_path)
+    """Merges ``reports`` into ``cases``, keyed by Case_ID, and stores the result and the unusable
+    reports each as a new version of its table. Rerunning with the same reports changes nothing,
+    and households that left the register are gone."""
+    write_version(ops.quarantine_status_updates(reports, register), quarantine_folder)
+    stored = write_version(ops.apply_status_updates(cases, reports), status_folder)
+    return spark.read.schema(STATUS_SCHEMA).parquet(stored)
 
 
 def apply_status_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each household with its latest reported delivery status, via the stored status table."""
     base = workspace(spark, "case_status", data_dir)
-    register = read_case_register(spark, data_dir)
     return apply_status_updates_into(
         spark,
         cases_from(spark, data_dir, ["Distribution_Status"], keep_entered_at=True),
         read_status_updates(spark, data_dir),
-        register,
-        os.path.join(base, "state"),
+        read_case_register(spark, data_dir),
+        os.path.join(base, "status"),
         os.path.join(base, "quarantine"),
     )
 

@@ -1,12 +1,6 @@
-"""Stored tables: create-if-absent, idempotent rewrites and keyed max-merges.
+"""Stored tables: create-if-absent, versions with a lasting name, and replaced outputs.
 
-Tables are Parquet folders at caller-given paths. A keyed table is partitioned into hash
-buckets of its key, so that a merge rewrites only the buckets its updates touch (dynamic
-partition overwrite) instead of the whole table.
-
-The merge keeps, per key, the row with the greatest ordering value. That rule is idempotent and
-order-independent, so replaying a batch after a failure, or applying batches in any order,
-gives the same table: at-least-once delivery is enough for an exactly-once result.
+Tables are Parquet folders at caller-given paths.
 """
 
 from __future__ import annotations
@@ -17,11 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from caseload.session import checkpoint_root
-
-BUCKET = "_bucket"
-DEFAULT_BUCKETS = 64
-
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the cluster file system (any Hadoop-compatible scheme)."""
@@ -49,15 +38,15 @@ def create_table_if_absent(spark: SparkSession, path: str, schema: T.StructType,
     return True
 
 
-def last_version(spark: SparkSession, folder: str) -> int | None:
-    """The number of the newest complete version that ``write_version`` stored in ``folder``."""
+def last_version(spark: SparkSession, folder: str, before: int | None = None) -> int | None:
+    """The number of the newest complete version in ``folder``, of all or of those before one."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
     system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not system.exists(path):
         return None
     names = [status.getPath().getName() for status in system.listStatus(path) if status.isDirectory()]
     numbers = sorted((int(n.removeprefix("version=")) for n in names if n.startswith("version=")), reverse=True)
-    return next((n for n in numbers if path_exists(spark, f"{folder}/version={n}/_SUCCESS")), None)
+    return next((n for n in numbers if (before is None or n < before) and path_exists(spark, f"{folder}/version={n}/_SUCCESS")), None)
 
 
 def write_version(df: DataFrame, folder: str) -> str:
@@ -115,75 +104,3 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
-
-
-def with_bucket(df: DataFrame, key: str, buckets: int) -> DataFrame:
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
-
-
-def read_keyed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A keyed table without its bucket column."""
-    return spark.read.schema(T.StructType(schema.fields + [T.StructField(BUCKET, T.IntegerType())])).parquet(path).drop(BUCKET)
-
-
-def touched_buckets(df: DataFrame) -> list[int]:
-    """The bucket numbers present in a bucketed frame (at most the bucket count)."""
-    return [r[0] for r in df.select(BUCKET).distinct().collect()]
-
-
-def read_buckets(spark: SparkSession, path: str, schema: T.StructType, key: str, buckets: list[int]) -> DataFrame:
-    """The rows of the given buckets of a keyed table (partition-pruned), with the bucket column."""
-    full = T.StructType(schema.fields + [T.StructField(BUCKET, T.IntegerType())])
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], full)
-    return spark.read.schema(full).parquet(path).where(F.col(BUCKET).isin(buckets))
-
-
-def rewrite_buckets(merged: DataFrame, path: str) -> None:
-    """Replaces exactly the buckets present in ``merged`` (dynamic partition overwrite).
-
-    ``merged`` is checkpointed to the shared checkpoint folder first, which cuts its lineage to
-    the buckets it was read from, so the overwrite never reads its own target.
-    """
-    checkpoint_root(merged.sparkSession)
-    (
-        merged.checkpoint(eager=True)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
-
-
-def max_merge(
-    spark: SparkSession,
-    path: str,
-    updates: DataFrame,
-    key: str,
-    order: Sequence[str],
-    buckets: int = DEFAULT_BUCKETS,
-) -> None:
-    """Merges ``updates`` into the keyed table at ``path``, keeping per key the greatest row.
-
-    Rows are compared by the ``order`` columns, then by the remaining columns, so the result is
-    deterministic. ``updates`` must have the table's columns (without the bucket). Only the
-    buckets that the updates touch are read and rewritten.
-    """
-    columns = updates.columns
-    rest = [c for c in columns if c != key and c not in order]
-    ordered = F.struct(*[F.col(c) for c in list(order) + rest])
-    upd = with_bucket(
-        updates.groupBy(key).agg(F.max(ordered).alias("_row")).select(key, "_row.*"), key, buckets
-    ).select(*columns, BUCKET)
-    touched = touched_buckets(upd)
-    if not touched:
-        return
-    current = read_buckets(spark, path, updates.schema, key, touched).select(*columns, BUCKET)
-    merged = (
-        current.unionByName(upd)
-        .groupBy(key, BUCKET)
-        .agg(F.max(ordered).alias("_row"))
-        .select(key, "_row.*", BUCKET)
-        .select(*columns, BUCKET)
-    )
-    rewrite_buckets(merged, path)

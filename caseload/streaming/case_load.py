@@ -1,16 +1,14 @@
 """Incremental loading of arriving case register rows into the case table.
 
-Each micro-batch is merged into a Case_ID-bucketed table of latest versions: a version
-replaces the stored one only when its Entered_At is later, so late or repeated rows never
-overwrite newer data, and replaying a batch changes nothing. The case table is the latest
+Each micro-batch appends its latest versions to a table keyed by Case_ID, in which the latest
+Entered_At counts, so late or repeated rows never hide newer data, and replaying a batch changes
+nothing. The case table is the latest
 versions that meet the declared constraints; failing latest versions of each batch are
 written to a quarantine folder keyed by batch id (idempotent on replay).
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,26 +16,22 @@ from caseload.operators.loading import failed_rule, split_by_constraints
 from caseload.operators.versions import current_cases
 from caseload.schema import CASE_REGISTER_SCHEMA
 from caseload.session import workspace
+from caseload.sources.batches import KeyedBatches
 from caseload.sources.readers import CASE_REGISTER
-from caseload.sources.tables import max_merge, overwrite, path_exists, read_keyed
-from caseload.streaming.runner import file_stream, run_available, source_of
+from caseload.sources.tables import overwrite
+from caseload.streaming.runner import current_load, file_stream, run_available, source_of
 
 
-def merge_case_versions(spark: SparkSession, batch: DataFrame, state_path: str, quarantine_path: str, batch_id: int) -> None:
-    """Upserts one batch of register rows (newest Entered_At wins) and quarantines the
-    batch's failing latest versions."""
-    latest = current_cases(batch, keep_entered_at=True)
-    max_merge(spark, state_path, latest, "Case_ID", ["Entered_At"])
-    failing = latest.withColumn("Failed_Rule", failed_rule()).where(F.col("Failed_Rule").isNotNull())
-    overwrite(failing, os.path.join(quarantine_path, f"batch={batch_id}"))
+def _latest_versions(spark: SparkSession, base: str) -> KeyedBatches:
+    return KeyedBatches(spark, f"{base}/latest_versions", CASE_REGISTER_SCHEMA, "Case_ID", ["Entered_At"])
 
 
-def read_case_table(spark: SparkSession, state_path: str) -> DataFrame:
-    """The loaded case table: latest versions that meet the constraints."""
-    if not path_exists(spark, state_path):
-        return spark.createDataFrame([], CASE_REGISTER_SCHEMA)
-    loaded, _ = split_by_constraints(read_keyed(spark, state_path, CASE_REGISTER_SCHEMA))
-    return loaded
+def load_batch(spark: SparkSession, batch: DataFrame, base: str, batch_id: int) -> None:
+    """Stores the latest version of each case in a batch, and those that break a constraint also in
+    the quarantine."""
+    stored = _latest_versions(spark, base).append(current_cases(batch, keep_entered_at=True), batch_id)
+    failing = stored.withColumn("Failed_Rule", failed_rule()).where(F.col("Failed_Rule").isNotNull())
+    overwrite(failing, f"{base}/quarantine/batch={batch_id}")
 
 
 def incremental_case_load_into(
@@ -51,14 +45,15 @@ def incremental_case_load_into(
 
     Progress is checkpointed under ``base``; a rerun resumes after the last committed batch.
     """
-    state_path = os.path.join(base, "latest_versions")
-    quarantine_path = os.path.join(base, "quarantine")
+    base = current_load(spark, base, source_dir, pattern)
     stream = file_stream(spark, source_dir, CASE_REGISTER_SCHEMA, pattern, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(
-        lambda batch, batch_id: merge_case_versions(spark, batch, state_path, quarantine_path, batch_id)
+        lambda batch, batch_id: load_batch(spark, batch, base, batch_id)
     )
     run_available(writer, base)
-    return read_case_table(spark, state_path)
+    versions = _latest_versions(spark, base)
+    versions.compact()
+    return split_by_constraints(versions.read())[0]
 
 
 def incremental_case_load(spark: SparkSession, data_dir: str) -> DataFrame:

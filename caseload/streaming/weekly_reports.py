@@ -19,7 +19,7 @@ from caseload.schema import STATUS_UPDATES_SCHEMA
 from caseload.session import workspace
 from caseload.sources.readers import STATUS_UPDATES
 from caseload.sources.tables import overwrite, path_exists
-from caseload.streaming.runner import file_stream, run_available, source_of
+from caseload.streaming.runner import current_load, file_stream, run_available, source_of
 
 WEEKLY_SCHEMA = T.StructType(
     [
@@ -47,6 +47,7 @@ def weekly_status_reports_into(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Consumes every landed report file under ``source_dir``; returns the weekly counts."""
+    base = current_load(spark, base, source_dir, pattern)
     table = os.path.join(base, "weekly")
     stream = file_stream(spark, source_dir, STATUS_UPDATES_SCHEMA, pattern, max_files_per_trigger)
     writer = (

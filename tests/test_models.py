@@ -3,7 +3,9 @@ forest, on planted inputs built here and on the shared tables."""
 
 from __future__ import annotations
 
+import datetime
 import os
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
@@ -18,6 +20,7 @@ from caseload.operators.isolation_forest import (
 )
 from caseload.plans import models as jobs
 from caseload.plans.common import cases_from
+from caseload.schema import CASE_REGISTER_SCHEMA
 
 
 def _blobs(spark, centers, per_blob, seed=7):
@@ -174,3 +177,26 @@ def test_feature_importances_cover_the_six_features(delay_outputs):
     assert sorted(f for f, _ in imp) == sorted(M.DELAY_FEATURES)
     assert sum(v for _, v in imp) == pytest.approx(1.0)
     assert [v for _, v in imp] == sorted((v for _, v in imp), reverse=True)
+
+
+def test_evaluation_and_forecast_of_the_fitted_delay_model(spark, scratch):
+    # Made up for the test: large households are late, others are served on time.
+    rows = [
+        (f"HH-{i:04}", "Camp Amber", size, "Standard", Decimal(f"{i % 60}.5"), "NFI Kit", "Eligible", status, None, "Cycle 1", datetime.datetime(2024, 5, 1))
+        for i in range(900)
+        for size in [1 + i % 9]
+        for status in ["Pending Distribution" if i % 5 == 0 else "Delayed" if size > 6 else "Distributed"]
+    ]
+    spark.createDataFrame(rows + rows[:5], CASE_REGISTER_SCHEMA).write.parquet(f"{scratch}/aid_cases.parquet")
+    forecast = jobs.pending_delay_forecast(spark, scratch).collect()
+    assert {r.Case_ID for r in forecast} == {r[0] for r in rows if r[7] == "Pending Distribution"}
+    assert all((r.Delay_Probability > 0.5) == (r.Family_Size > 6) for r in forecast)
+    assert [(-r.Delay_Probability, r.Case_ID) for r in forecast] == sorted((-r.Delay_Probability, r.Case_ID) for r in forecast)
+
+    report = {r.Class: r for r in jobs.evaluate_delay_model(spark, scratch).collect()}
+    pairs = [(r.Delay_Risk, r.Prediction) for r in jobs.predict_delay(spark, scratch).collect()]
+    hits, late, called = pairs.count((1, 1)), sum(y for y, _ in pairs), sum(p for _, p in pairs)
+    assert report["Delayed"][1:3] == (hits / called, hits / late)
+    assert report["Delayed"].F1_Score == pytest.approx(2 * hits / (called + late))
+    assert [report[c].Support for c in ("No Delay", "Delayed", "accuracy")] == [len(pairs) - late, late, len(pairs)]
+    assert report["accuracy"].Recall == pytest.approx(sum(y == p for y, p in pairs) / len(pairs))

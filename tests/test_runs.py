@@ -86,8 +86,12 @@ def test_delay_rows_are_the_eligible_usable_cases(spark, small_dir):
 
 
 def test_ml_pattern_detection_export_reads_back(spark, small_dir, scratch):
-    cases = cases_from(spark, small_dir)
+    # Made up for the test: one camp's name holds a line break.
+    broken = F.when(F.col("Camp") == "Camp Amber", "Camp\nAmber").otherwise(F.col("Camp"))
+    cases = cases_from(spark, small_dir).withColumn("Camp", broken)
     back = model_jobs.ml_pattern_detection_into(spark, cases, scratch)
     assert back.schema == model_jobs.ENRICHED_SCHEMA
+    assert back.select("Case_ID").distinct().count() == back.count()
+    assert back.where(F.col("Camp") == "Camp\nAmber").count() > 0
     assert os.path.isdir(os.path.join(scratch, "skipped_cases"))
     assert back.count() + spark.read.parquet(os.path.join(scratch, "skipped_cases")).count() == cases.count()

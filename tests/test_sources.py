@@ -1,5 +1,5 @@
 """Readers and stored tables: exact round trips through CSV and pandas, named tables with
-versions, and the bucketed keep-the-greater upsert."""
+versions, and batches of which the greatest row per key counts."""
 
 from __future__ import annotations
 
@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from caseload.schema import CASE_SCHEMA
+from caseload.sources.batches import KeyedBatches
 from caseload.sources.readers import load_cases, read_case_register, table_path
-from caseload.sources.tables import max_merge, name_table, read_keyed, read_version, write_csv, write_version
+from caseload.sources.tables import name_table, read_version, write_csv, write_version
 from tests.helpers import assert_same
 
 
@@ -65,24 +66,35 @@ def _versions(spark, rows):
     return spark.createDataFrame(rows, "Case_ID string, Status string, Entered_At timestamp")
 
 
-def test_max_merge_keeps_newer_rows_and_replays_cleanly(spark, scratch):
+def test_batches_keep_newer_rows_and_replay_cleanly(spark, scratch):
     t0 = datetime.datetime(2024, 1, 1)
     later = t0 + datetime.timedelta(days=1)
-    path = os.path.join(scratch, "keyed")
     first = _versions(spark, [(f"HH-{i}", "Pending", t0) for i in range(200)])
-    max_merge(spark, path, first, "Case_ID", ["Entered_At"], buckets=8)
+    table = KeyedBatches(spark, os.path.join(scratch, "keyed"), first.schema, "Case_ID", ["Entered_At"])
+    assert table.read().count() == 0
+    table.append(first, 0)
     updates = _versions(
         spark,
         [("HH-1", "Distributed", later), ("HH-2", "Old", t0 - datetime.timedelta(days=1)),
          ("HH-3", "Delayed", later), ("HH-3", "Delayed", later), ("HH-new", "Pending", t0)],
     )
-    for _ in range(2):  # the second pass replays the same batch
-        max_merge(spark, path, updates, "Case_ID", ["Entered_At"], buckets=8)
-        stored = read_keyed(spark, path, first.schema)
+
+    def check():
+        stored = table.read()
         assert stored.count() == 201
         got = {r.Case_ID: r.Status for r in stored.where(F.col("Case_ID").isin("HH-1", "HH-2", "HH-3", "HH-new")).collect()}
         assert got == {"HH-1": "Distributed", "HH-2": "Pending", "HH-3": "Delayed", "HH-new": "Pending"}
 
+    for _ in range(2):  # the second pass replays the same batch
+        table.append(updates, 1)
+        check()
+    table.compact(after=2)
+    check()
+    # A batch that follows, and one that is replayed against the batches before it.
+    table.append(_versions(spark, [("HH-1", "On Hold", later + datetime.timedelta(days=1))]), 2)
+    assert {r.Status for r in table.read().where("Case_ID = 'HH-1'").collect()} == {"On Hold"}
+    assert table.greatest(table.rows(before=1)).where("Status = 'Pending'").count() == 200
+
 
 def test_register_reader_keeps_entered_at(spark, small_dir):
     register = read_case_register(spark, small_dir)

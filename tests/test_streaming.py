@@ -4,6 +4,7 @@ each run the stream's table equals the batch statement over every file landed so
 
 from __future__ import annotations
 
+import datetime
 import os
 
 import duckdb
@@ -139,3 +140,41 @@ def test_status_updates_reach_households_added_since_the_last_run(spark, scratch
     for first, last in ((0, 2), (2, 4)):
         _land(os.path.join(scratch, "aid_cases.parquet"), register_drops[first:last], NAMES[first:last])
         assert_same(status.apply_status_updates(spark, scratch), _expected(status.APPLY_STATUS_UPDATES_SQL, views))
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (case_load.incremental_case_load, audits.LOAD_CASE_TABLE_SQL),
+        (camp_rates.streaming_camp_distribution_rate, monitoring.CAMP_DISTRIBUTION_RATE_SQL),
+        (status_merge.status_stream_merge, status.APPLY_STATUS_UPDATES_SQL),
+        (weekly_reports.weekly_status_reports, status.WEEKLY_STATUS_REPORTS_SQL),
+        (status.apply_status_updates, status.APPLY_STATUS_UPDATES_SQL),
+    ],
+)
+def test_a_file_replaced_under_its_name_is_loaded_afresh(spark, scratch, register_drops, report_drops, job, sql):
+    views = {name: os.path.join(scratch, f"{name}.parquet") for name in ("aid_cases", "status_updates")}
+    for drop in (0, 1):
+        for name, drops in (("aid_cases", register_drops), ("status_updates", report_drops)):
+            pq.write_table(drops[drop].slice(0, 1500 - 500 * drop), views[name])
+        spark.catalog.clearCache()
+        assert_same(job(spark, scratch), _expected(sql, views))
+
+
+def test_replayed_batches_log_the_same_camp_changes(spark, scratch):
+    def version(case, camp, day, status="Distributed", eligible="Eligible"):
+        return case, camp, eligible, status, datetime.datetime(2024, 1, day)
+
+    columns = "Case_ID string, Camp string, Eligibility_Status string, Distribution_Status string, Entered_At timestamp"
+    batches = [
+        [version("a", "Amber", 1), version("b", "Amber", 1, "Delayed"), version("c", None, 1), version("d", "Cedar", 1)],
+        [version("d", "Amber", 2), version("a", "Amber", 1), version("c", None, 2, eligible="Not Eligible")],
+    ]
+    expected = [
+        {("Amber", 2, 1, 0, 1, 50.0), (None, 1, 1, 0, 0, 100.0), ("Cedar", 1, 1, 0, 0, 100.0)},
+        {("Amber", 3, 2, 0, 1, 66.7), (None, 0, 0, 0, 0, None), ("Cedar", 0, 0, 0, 0, None)},
+    ]
+    for number in (0, 1, 1):
+        camp_rates.update_camp_rates(spark, spark.createDataFrame(batches[number], columns), scratch, number)
+        changes = spark.read.parquet(f"{scratch}/changes/batch={number}").collect()
+        assert {tuple(r) for r in changes} == expected[number]
