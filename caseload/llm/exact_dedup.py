@@ -53,5 +53,6 @@ class DigestIndex:
         """
         distinct = digests.groupBy("digest").agg(F.max("doc_id").alias("doc_id"))
         new = distinct.join(self.read().hint("merge"), "digest", "left_anti")
-        new.repartition(self.buckets, "digest").select("digest", "doc_id").write.insertInto(self.table)
+        # Dealt by the number of the bucket, so that each bucket is written by one task.
+        new.repartition(self.buckets, F.pmod(F.hash("digest"), F.lit(self.buckets))).select("digest", "doc_id").write.insertInto(self.table)
         self.spark.catalog.refreshTable(self.table)
