@@ -22,7 +22,7 @@ _CHUNK = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 # A line feed, a word of Latin letters with its space, and marks other than apostrophes: whatever
 # of them a chunk has, the splitting rules part them there and nowhere else.
 _PARTS = re.compile("(\n?)( ?[A-Za-zÀ-ÖØ-öø-ɏ]+|)([!-&(-/:-@\\[-`{-~]*)")
-_CACHED_CHUNKS = 500_000
+_CACHED_CHUNKS = 1_000_000
 # How byte-level vocabularies write a space.
 SPACE_LETTER = "Ġ"
 
@@ -73,16 +73,18 @@ class TextEncoder:
         return b"".join(map(self.chunks.__getitem__, _CHUNK.findall(text)))
 
     def encode_chunk(self, chunk: str) -> bytes:
+        if chunk[0] == " " and chunk.isascii() and chunk[1:].isalpha():
+            return self._word_ids(SPACE_LETTER + chunk[1:])
         match = _PARTS.fullmatch(chunk)
         if not match:
             return self._encode_whole([chunk])[0]
         parts = [part for part in match.groups() if part]
         if len(parts) > 1:
             return b"".join([self.chunks[part] for part in parts])
-        if chunk.isascii() and chunk[0] == " ":
-            letters = SPACE_LETTER + chunk[1:]
-        else:
-            letters = chunk.encode().decode("latin-1").translate(self.letters)
+        return self._word_ids(chunk.encode().decode("latin-1").translate(self.letters))
+
+    def _word_ids(self, letters: str) -> bytes:
+        """The ids of one word or one row of marks, given in the letters of the vocabulary."""
         return array(self.typecode, [token.id for token in self.tokenizer.model.tokenize(letters)]).tobytes()
 
 
