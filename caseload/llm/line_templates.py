@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caseload.llm.names import unused_names
 from caseload.operators.lookup import broadcast_if_small
 from caseload.session import fresh_folder
 
@@ -33,9 +34,10 @@ def drop_template_lines(
     documents: DataFrame,
     min_documents: int = 20,
     leading_tokens: int = 3,
+    count_name: str = "dropped_lines",
 ) -> DataFrame:
     """Returns all rows and columns of ``documents``, with recurring lines taken out of ``text``,
-    and ``dropped_lines``, their number.
+    and ``count_name``, their number, in place of a column that already has this name.
 
     A template recurs when enough different rows have a line of it. Enough are ``min_documents`` for
     short templates, fewer for longer ones, and two for those of over 50 constant tokens. Fields with
@@ -69,38 +71,43 @@ def drop_template_lines(
     leaves = broadcast_if_small(spark.read.parquet(f"{path}/leaves"), BROADCAST_ROWS)
     lines.join(leaves, "leaf", "left_semi").distinct().write.parquet(f"{path}/lines")
 
-    tokens = spark.read.parquet(f"{path}/lines").select(
-        "leaf", "row", "doc_id", "at", F.size("tokens").alias("size"), F.posexplode("tokens").alias("place", "token")
-    )
-    constants = (
-        tokens.where(F.col("token") != _VARIABLE)
-        .groupBy("leaf", "size", "place", "token")
-        .count()
+    # Of each leaf, the constant tokens with their places, as hashes in one row. Lines find theirs there,
+    # so only counts of tokens are shuffled.
+    lines = spark.read.parquet(f"{path}/lines")
+    counts = (
+        lines.select("leaf", F.size("tokens").alias("size"), F.posexplode("tokens").alias("place", "token"))
+        .where(F.col("token") != _VARIABLE)
+        .groupBy("leaf", F.xxhash64("place", "token").alias("token"))
+        .agg(F.count("*").alias("count"), F.max("size").alias("size"), F.max(F.col("token").rlike(r"\p{L}")).alias("word"))
         .where(F.col("count") >= _documents_needed(F.col("size"), min_documents))
-        .select(
-            "leaf",
-            "place",
-            "token",
-            F.lit(True).alias("constant"),
-            (F.col("count") >= min_documents).alias("common"),
-            F.col("token").rlike(r"\p{L}").alias("word"),
-        )
+    )
+
+    def gathered(condition: str) -> Column:
+        return F.collect_list(F.when(F.expr(condition), F.col("token")))
+
+    common = f"count >= {min_documents}"
+    constants = counts.groupBy("leaf").agg(
+        F.collect_list("token").alias("close"),
+        gathered("word").alias("close_words"),
+        gathered(common).alias("wide"),
+        gathered(f"{common} and word").alias("wide_words"),
     )
 
     def template(constant: str) -> Column:
-        """The template of a line's tokens if those are constant for which the column holds."""
-        part = F.when(F.col(constant), F.xxhash64("place", "token")).otherwise(F.xxhash64("place"))
+        """The template of a line if its constant tokens are those of a column."""
+        found = F.array_intersect("tokens", constant)
         return F.struct(
-            F.bit_xor(part).alias("template"),
-            F.count_if(F.col(constant) & F.col("word")).alias("constants"),
-            F.count_if((F.col("token") != _VARIABLE) & ~F.coalesce(constant, F.lit(False))).alias("variables"),
+            F.xxhash64(found).alias("template"),
+            F.size(F.array_intersect("tokens", f"{constant}_words")).cast("long").alias("constants"),
+            (F.size("tokens") - F.size(found)).cast("long").alias("variables"),
         )
 
     # A long line has two templates: one of common tokens only, and a closer one that few lines share.
+    fixed = F.filter(F.transform("tokens", lambda t, place: F.when(t != _VARIABLE, F.xxhash64(place, t))), F.isnotnull)
     templates = (
-        tokens.join(constants, ["leaf", "place", "token"], "left")
-        .groupBy("leaf", "row", "doc_id", "at")
-        .agg(template("common").alias("wide"), template("constant").alias("close"))
+        lines.withColumn("tokens", fixed)
+        .join(constants, "leaf")
+        .select("leaf", "row", "doc_id", "at", template("wide").alias("wide"), template("close").alias("close"))
         .select("leaf", "row", "doc_id", "at", F.inline(F.array_distinct(F.array("wide", "close"))))
         .where("constants > 0")
     )
@@ -115,18 +122,18 @@ def drop_template_lines(
         .where(F.col("documents") >= chance * _documents_needed(F.col("constants"), min_documents))
         .select("leaf", "template", "first")
     )
+    key, at = unused_names(documents, "row", "dropped_at")
     dropped = (
         templates.join(recurring, ["leaf", "template"])
         .where(F.col("row") != F.col("first.row"))
         .groupBy("row")
-        .agg(F.collect_set("at").alias("_dropped"))
-        .withColumnRenamed("row", "_row")
+        .agg(F.collect_set("at").alias(at))
+        .withColumnRenamed("row", key)
     )
-    kept = F.filter(F.split("text", "\n", -1), lambda _, at: ~F.array_contains("_dropped", at))
-    joined = documents.withColumn("_row", row_key).join(dropped, "_row", "left")
-    text = F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    count = F.coalesce(F.size("_dropped"), F.lit(0))
+    joined = documents.withColumn(key, row_key).join(dropped, key, "left")
+    kept = F.filter(F.split("text", "\n", -1), lambda _, place: ~F.array_contains(at, place))
+    text = F.when(F.col(at).isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     return joined.select(
-        *[text.alias("text") if c == "text" else F.col(f"`{c}`") for c in documents.columns],
-        F.when(F.col("_dropped").isNull(), 0).otherwise(count).alias("dropped_lines"),
+        *[text.alias("text") if c == "text" else F.col(f"`{c}`") for c in documents.columns if c != count_name],
+        F.when(F.col(at).isNull(), 0).otherwise(F.size(at)).alias(count_name),
     )
