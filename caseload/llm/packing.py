@@ -238,8 +238,9 @@ def pack(documents: DataFrame, tokenizer_file: str, window: int = 2048, end_id:
         out["start"] += rows.start.values
         return out[["doc_id", "start", "ids", "doc_tokens", "sequence_id", "offset"]]
 
-    documents.select(F.col("doc_id").cast("long"), "text").mapInPandas(
-        encode, "doc_id long, start long, doc_tokens long, ids binary"
+    # Ids pass through pandas as text, since it rounds large numbers where one of them is null.
+    documents.select(F.col("doc_id").cast("long").cast("string"), "text").mapInPandas(
+        encode, "doc_id string, start long, doc_tokens long, ids binary"
     ).write.parquet(f"{path}/parts")
     parts = spark.read.parquet(f"{path}/parts")
     terms = corpus_terms(parts, tokenizer_file, end_id)
@@ -267,10 +268,11 @@ def pack(documents: DataFrame, tokenizer_file: str, window: int = 2048, end_id:
             yield batch.drop(columns="key").assign(shard=tree.deal(found, batch.key.values))
 
     return (
-        keyed.mapInPandas(deal, "doc_id long, start long, doc_tokens long, ids binary, shard long")
+        keyed.mapInPandas(deal, "doc_id string, start long, doc_tokens long, ids binary, shard long")
         .groupBy("shard")
         .applyInPandas(
             pack_shard,
-            "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long",
+            "doc_id string, start long, ids binary, doc_tokens long, sequence_id long, offset long",
         )
+        .withColumn("doc_id", F.col("doc_id").cast("long"))
     )

@@ -10,16 +10,17 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import count
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from caseload.llm.names import unused_names
 from caseload.session import fresh_folder
 
 KINDS = ("email", "ip", "card", "phone")
-ROUNDS = 3
 MIN_VALUES = 3
 MIN_CONFIDENCE = 0.7
 
@@ -112,12 +113,13 @@ def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _confident_patterns(values: DataFrame, path: str) -> DataFrame:
     """``pattern``, ``kind`` and ``confidence``, from rows of ``value``, ``pattern`` and ``kind``
-    (null if unknown). Each round is stored, which cuts its lineage."""
+    (null if unknown). Each round is stored, which cuts its lineage. The last one finds the same
+    patterns as one before it, so a further round would change nothing."""
     spark = values.sparkSession
     known = values.where("kind is not null").select("value", "kind", F.lit(1.0).alias("score")).distinct()
     unknown = values.where("kind is null")
-    scores, patterns = known, None
-    for number in range(ROUNDS):
+    scores, seen = known, set()
+    for number in count():
         by_kind = [F.sum(F.when(F.col("kind") == k, F.col("score"))).alias(k) for k in KINDS]
         best = F.array_max(F.array(*[F.struct(F.coalesce(k, F.lit(0.0)).alias("sum"), F.lit(k).alias("kind")) for k in KINDS]))
         scored = (
@@ -133,6 +135,10 @@ def _confident_patterns(values: DataFrame, path: str) -> DataFrame:
         )
         scored.write.parquet(f"{path}/patterns-{number}")
         patterns = spark.read.parquet(f"{path}/patterns-{number}")
+        state = tuple(patterns.agg(F.count("*"), F.bit_xor(F.xxhash64("pattern", "kind"))).first())
+        if state in seen:
+            return patterns
+        seen.add(state)
         learned = (
             unknown.select("value", "pattern")
             .distinct()
@@ -142,7 +148,6 @@ def _confident_patterns(values: DataFrame, path: str) -> DataFrame:
             .select("value", "best.kind", F.col("best.confidence").alias("score"))
         )
         scores = known.unionByName(learned.join(known, "value", "left_anti"))
-    return patterns
 
 
 _SPAN = "array<struct<kind: string, start: int, end: int>>"
@@ -160,11 +165,12 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     Other columns are ignored.
     """
     path = fresh_folder(documents.sparkSession, "personal_data")
-    documents.select(_row_key().alias("row"), "doc_id", "text").mapInPandas(
+    # Ids pass through pandas as text, since it rounds large numbers where one of them is null.
+    documents.select(_row_key().alias("row"), F.col("doc_id").cast("long").cast("string"), "text").mapInPandas(
         _scan,
-        "row long, doc_id long, found array<struct<kind: string, start: int, end: int, value: string, patterns: array<string>>>",
+        "row long, doc_id string, found array<struct<kind: string, start: int, end: int, value: string, patterns: array<string>>>",
     ).write.parquet(f"{path}/found")
-    rows = documents.sparkSession.read.parquet(f"{path}/found")
+    rows = documents.sparkSession.read.parquet(f"{path}/found").withColumn("doc_id", F.col("doc_id").cast("long"))
     values = rows.select("row", F.explode("found").alias("f")).select(
         "row", "f.kind", "f.start", "f.end", "f.value", F.explode("f.patterns").alias("pattern")
     )
@@ -204,6 +210,7 @@ def _redacted(texts: pd.Series, added: pd.Series) -> pd.Series:
 def redact_personal_data(documents: DataFrame) -> DataFrame:
     """All rows and columns of ``documents``, each span in ``text`` replaced by its kind, such as
     ``<EMAIL>``. A null text stays null."""
-    added = find_personal_data(documents).where(F.size("added") > 0).select(F.col("row").alias("_row"), F.col("added").alias("_added"))
-    joined = documents.withColumn("_row", _row_key()).join(added.dropDuplicates(["_row"]), "_row", "left")
-    return joined.select(*[_redacted("text", "_added").alias(c) if c == "text" else F.col(f"`{c}`") for c in documents.columns])
+    row, more = unused_names(documents, "row", "added")
+    added = find_personal_data(documents).where(F.size("added") > 0).select(F.col("row").alias(row), F.col("added").alias(more))
+    joined = documents.withColumn(row, _row_key()).join(added.dropDuplicates([row]), row, "left")
+    return joined.select(*[_redacted("text", more).alias(c) if c == "text" else F.col(f"`{c}`") for c in documents.columns])

@@ -14,6 +14,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import nsmallest
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -22,7 +23,8 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-_CACHED_WORDS = 400_000
+# Characters of the words whose segmentations a worker keeps.
+_CACHED_CHARACTERS = 2_000_000
 
 Segmentation = tuple[float, tuple[int, ...]]
 
@@ -55,13 +57,14 @@ class Segmenter:
         self.worst = -float(self.model.get_piece_size())
         # Of each word: best score, cost of the second choice, ids of the best, (cost, ids) of all.
         self.words: dict[str, tuple[float, float, bytes, list[tuple[float, bytes]]]] = {}
+        self.cached = 0
 
     def _uncovered(self, character: str) -> tuple[int, ...]:
         data = character.encode("utf-8", "replace")
         return tuple(self.bytes[b] for b in data) if self.bytes else (self.model.unk_id(),)
 
     def search(self, word: str) -> list[Segmentation]:
-        """The best segmentations of one word as (score, ids), best first; ties by ids from the end."""
+        """The best segmentations of one word as (score, ids), best first; ties as they are found."""
         pieces, begun = self.pieces, self.begun
         best = [0.0] + [-np.inf] * len(word)
         arcs: list[list[tuple[int, float, tuple[int, ...]]]] = [[] for _ in range(len(word) + 1)]
@@ -78,26 +81,33 @@ class Segmenter:
             if character not in self.pieces:
                 arcs[start + 1].append((start, self.worst, self._uncovered(character)))
                 best[start + 1] = max(best[start + 1], best[start] + self.worst)
-        # Each entry: minus the best total through it, the ids behind it, its place, their score.
-        # Totals are exact and no segmentation is in two entries, so the n first entries suffice.
-        agenda, found = [(-best[-1], (), len(word), 0.0)], []
+        # Each entry: minus the best total through it, its place, the score of what lies behind it, and
+        # that as a chain of (ids, rest). Totals are exact and no segmentation is in two entries, so the
+        # n first entries suffice.
+        agenda, found = [(-best[-1], len(word), 0.0, None)], []
         while agenda and len(found) < self.n:
-            _, ids, place, score = agenda.pop(0)
+            _, place, score, chain = agenda.pop(0)
             if not place:
-                found.append((score, ids))
+                ids = []
+                while chain:
+                    own, chain = chain
+                    ids += own
+                found.append((score, tuple(ids)))
                 continue
-            agenda += [(-(best[start] + arc + score), own + ids, start, arc + score) for start, arc, own in arcs[place]]
-            agenda.sort()
+            agenda += [(-(best[start] + arc + score), start, arc + score, (own, chain)) for start, arc, own in arcs[place]]
+            agenda.sort(key=itemgetter(0))
             del agenda[self.n - len(found) :]
         return found
 
     def segment(self, text: str | None) -> list[tuple[float, np.ndarray]]:
         """The best segmentations of a whole text as (score, ids), best first."""
         words, known = _WORD.findall(self.model.normalize(text or "")), self.words
-        if len(known) > _CACHED_WORDS:
+        if self.cached > _CACHED_CHARACTERS:
             known.clear()
+            self.cached = 0
         for word in words:
             if word not in known:
+                self.cached += len(word)
                 found = self.search(word)
                 choices = [(found[0][0] - score, np.array(ids, "<i4").tobytes()) for score, ids in found]
                 known[word] = found[0][0], choices[1][0] if len(choices) > 1 else np.inf, choices[0][1], choices
@@ -130,6 +140,9 @@ def _segmenter(model_file: str, n: int) -> Segmenter:
 def best_segmentations(documents: DataFrame, model_file: str, n: int = 2) -> DataFrame:
     """Up to ``n`` rows per document: ``doc_id``, ``rank`` (0 is best), ``score`` and ``ids``.
 
+    The best segmentation has the highest sum of piece scores. Models of the unigram kind encode in this
+    way; those of the BPE kind apply merges in order, so their own encoding may have a lower sum.
+
     A null or empty text has one segmentation, without ids. Repeated rows are segmented as often
     as they occur. Other columns are ignored.
     """
@@ -145,9 +158,11 @@ def best_segmentations(documents: DataFrame, model_file: str, n: int = 2) -> Dat
                 ]
                 yield pd.DataFrame(found, columns=["doc_id", "rank", "score", "ids"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInPandas(
-        segment, "doc_id long, rank int, score double, ids array<int>"
+    # Ids pass through pandas as text, since it rounds large numbers where one of them is null.
+    found = documents.select(F.col("doc_id").cast("long").cast("string"), "text").mapInPandas(
+        segment, "doc_id string, rank int, score double, ids array<int>"
     )
+    return found.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def decode(segmented: DataFrame, model_file: str) -> DataFrame:

@@ -140,10 +140,11 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
                 found.append((size, whole.astype(np.int64), prefix.view(np.int64)))
             yield pd.DataFrame(found, columns=["size", "content", "prefix"]).assign(doc_id=batch.doc_id.values, row=batch.row.values)
 
-    documents.select(F.xxhash64("doc_id", "text").alias("row"), F.col("doc_id").cast("long"), "text").mapInPandas(
-        prefixes, "size long, content long, prefix array<long>, doc_id long, row long"
+    # Ids pass through pandas as text, since it rounds large numbers where one of them is null.
+    documents.select(F.xxhash64("doc_id", "text").alias("row"), F.col("doc_id").cast("long").cast("string"), "text").mapInPandas(
+        prefixes, "size long, content long, prefix array<long>, doc_id string, row long"
     ).write.parquet(f"{path}/sets")
-    sets = spark.read.parquet(f"{path}/sets")
+    sets = spark.read.parquet(f"{path}/sets").withColumn("doc_id", F.col("doc_id").cast("long"))
 
     # Documents with equal sets are one member; members with equal prefix and size are one group.
     group = F.xxhash64("size", "prefix").alias("group")

@@ -43,23 +43,26 @@ def maximal_segments(places: np.ndarray, scores: np.ndarray, gap: float) -> list
     ``places`` and ``scores`` give the words that score above 0, in order; every word between
     them scores ``gap``, below 0.
     """
-    found: list[list[float]] = []  # first place, last place, sum before it, sum with it
+    # First place, last place, sum before it, sum with it, and the last earlier segment that begins
+    # lower. What lies between the two is never looked at again.
+    found: list[tuple[int, int, float, float, int]] = []
     total, last = 0.0, -1
     for place, score in zip(places.tolist(), scores.tolist(), strict=True):
         total += gap * (place - last - 1)
-        new = [place, place, total, total + score]
+        first, before = place, total
         total, last = total + score, place
         # Join with earlier segments while one begins lower and ends lower than the new one.
+        at = len(found) - 1
         while True:
-            at = len(found) - 1
-            while at >= 0 and found[at][2] >= new[2]:
-                at -= 1
-            if at < 0 or found[at][3] >= new[3]:
+            while at >= 0 and found[at][2] >= before:
+                at = found[at][4]
+            if at < 0 or found[at][3] >= total:
                 break
-            new = [found[at][0], new[1], found[at][2], new[3]]
+            first, _, before, _, lower = found[at]
             del found[at:]
-        found.append(new)
-    return [(int(a), int(b), after - before) for a, b, before, after in found]
+            at = lower
+        found.append((first, place, before, total, at))
+    return [(a, b, after - before) for a, b, before, after, _ in found]
 
 
 @dataclass

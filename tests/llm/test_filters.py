@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
 
+import numpy as np
+from pyspark.sql import functions as F
+
 from caseload.llm.exact_dedup import DigestIndex, text_digest
 from caseload.llm.line_frequency import apply_line_frequency
 from caseload.llm.line_templates import drop_template_lines
+from caseload.llm.packing import pack
 from caseload.llm.personal_data import find_personal_data, known_spans, redact_personal_data
 from caseload.llm.quality import _KINDS, text_statistics
 from caseload.llm.queries import exact_duplicates
+from caseload.llm.segmentation import best_segmentations, default_piece_model
 from caseload.llm.similarity_join import near_duplicates
 from caseload.llm.toxicity import fit_toxicity, maximal_segments
 
@@ -151,7 +157,50 @@ def test_unrelated_texts_with_blank_lines_are_all_learned_from(spark, table, pro
 
 
 def test_maximal_segments():
-    import numpy as np
-
     assert maximal_segments(np.array([0, 1, 9]), np.array([2.0, 1.0, 2.0]), -0.5) == [(0, 1, 3.0), (9, 9, 2.0)]
     assert maximal_segments(np.array([3, 5]), np.array([2.0, 2.0]), -0.5) == [(3, 5, 3.5)]
+
+
+def test_maximal_segments_equal_an_exhaustive_search():
+    """A segment is maximal if it sums to more than each of its parts and none that contains it does."""
+    draw = random.Random(4)
+    for _ in range(300):
+        scores = [draw.choice([-0.5, -0.5, -0.5, 0.25, 1.0, 2.5]) for _ in range(draw.randint(1, 14))]
+        sums = [0.0, *itertools.accumulate(scores)]
+
+        def alone(a, b):
+            """Whether every proper beginning and end of scores a to b sums to more than 0."""
+            return all(sums[a] < sums[k] < sums[b] for k in range(a + 1, b)) and sums[b] > sums[a]
+
+        good = [(a, b) for a in range(len(scores)) for b in range(a + 1, len(scores) + 1) if alone(a, b)]
+        expected = [(a, b - 1, sums[b] - sums[a]) for a, b in good if not any(c <= a and b <= d and (a, b) != (c, d) for c, d in good)]
+        places = [i for i, s in enumerate(scores) if s > 0]
+        assert maximal_segments(np.array(places, int), np.array([scores[i] for i in places]), -0.5) == expected
+    assert len(maximal_segments(np.arange(0, 2_000_000, 10), np.ones(200_000), -0.5)) == 200_000
+
+
+def test_ids_beyond_the_range_of_floats_stay_exact(table, prose, tokenizer_file):
+    big = (1 << 60) + 1
+    rows = [(big, prose(1, 30)), (big + 1, prose(2, 30)), (None, prose(3, 30))]
+    expected = {big, big + 1, None}
+    assert {r.doc_id for r in near_duplicates(table(rows)).collect()} == expected
+    assert {r.component_id for r in near_duplicates(table(rows)).collect()} == expected
+    assert {r.doc_id for r in find_personal_data(table(rows)).collect()} == expected
+    assert {r.doc_id for r in pack(table(rows), tokenizer_file).collect()} == expected
+    assert {r.doc_id for r in best_segmentations(table(rows), default_piece_model()).collect()} == expected
+
+
+def test_columns_with_the_names_of_intermediate_results_stay(table, prose):
+    # A made-up address.
+    rows = table([(i, f"{prose(i, 12)}\nPage {i} of the town archive\na.b@x.example") for i in range(6)])
+    rows = rows.withColumns({c: F.lit(c) for c in ("_row", "_dropped", "_added", "added", "dropped_at")})
+    for result in (drop_template_lines(rows, min_documents=5), redact_personal_data(rows)):
+        for found in result.collect():
+            assert all(found[c] == c for c in ("_row", "_dropped", "_added", "added", "dropped_at")) and found.row == 7
+    assert {r.dropped_lines for r in drop_template_lines(rows.withColumn("dropped_lines", F.lit("x")), 5).collect()} == {0, 2}
+
+
+def test_empty_tables_give_empty_results(spark, table):
+    empty = table([])
+    for operator in (near_duplicates, find_personal_data, redact_personal_data, drop_template_lines, apply_line_frequency):
+        assert operator(empty).count() == 0
