@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseload.llm.line_templates import drop_template_lines
+from caseload.llm.names import unused_names
 from caseload.llm.packing import pack
 from caseload.llm.personal_data import redact_personal_data
 from caseload.llm.quality import fit_quality
 from caseload.llm.similarity_join import near_duplicates
 from caseload.llm.tokens import default_tokenizer_file
+from caseload.operators.lookup import broadcast_if_small
 from caseload.session import fresh_folder
 
 MIN_QUALITY = 0.3
@@ -37,14 +39,26 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without lines of templates that recur across them."""
-    return _with_length(drop_template_lines(docs).select(*[F.col(f"`{c}`") for c in docs.columns]))
+    """The documents without lines of templates that recur across them.
+
+    A document that keeps less than half of its text goes as a whole: it is a copy, or is put together
+    from others, and what it says stays in the documents that keep those lines. Its rest would be a
+    fragment in which the next stage couldn't recognize a copy.
+    """
+    before, dropped = unused_names(docs, "before", "dropped")
+    found = drop_template_lines(docs.withColumn(before, F.length("text")), count_name=dropped)
+    whole = (F.col(dropped) == 0) | (2 * F.length("text") > F.col(before))
+    return _with_length(found.where(whole).select(*[F.col(f"`{c}`") for c in docs.columns]))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest ``doc_id``."""
+    """One document of each group of near copies: the one with the smallest ``doc_id``. Of rows that
+    share a ``doc_id`` one stays. Rows without ``doc_id`` stay."""
     others = near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    left = docs.join(others, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    repeated = broadcast_if_small(docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id"))
+    once = left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return left.join(repeated, "doc_id", "left_anti").unionByName(once).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
