@@ -9,6 +9,9 @@ it isn't chance.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +19,7 @@ from caseload.llm.names import unused_names
 from caseload.operators.lookup import broadcast_if_small
 from caseload.session import fresh_folder
 
-_SPACE, _BLANK = r"[\x20\x09-\x0D]+", " \t\x0b\x0c\r"
+_BLANK = "\t\x0b\x0c\r"
 _VARIABLE = "<*>"
 # Up to SHORT constant tokens a template needs the full number of documents, from LONG on just two.
 SHORT, LONG = 10, 51
@@ -48,13 +51,16 @@ def drop_template_lines(
     """
     spark = documents.sparkSession
     row_key = F.xxhash64("doc_id", "text")
+    # Splitting at single characters is far cheaper than at a pattern, so other white space is made
+    # spaces first, in the few texts that have any.
+    other_space = reduce(or_, [F.contains("text", F.lit(c)) for c in _BLANK])
+    text = F.when(other_space, F.translate("text", _BLANK, " " * len(_BLANK))).otherwise(F.col("text"))
     # Few lines have digits, and only those need the slower expression.
-    constant = F.when(F.col("line").rlike("[0-9]"), F.regexp_replace("line", r"[^\x20\x09-\x0D]*[0-9][^\x20\x09-\x0D]*", _VARIABLE))
+    constant = F.when(F.col("line").rlike("[0-9]"), F.regexp_replace("line", "[^ ]*[0-9][^ ]*", _VARIABLE))
     lines = (
-        documents.select(row_key.alias("row"), "doc_id", F.posexplode(F.split("text", "\n", -1)).alias("at", "line"))
-        .withColumn("line", F.btrim(F.coalesce(constant, "line"), F.lit(_BLANK)))
-        .select("row", "doc_id", "at", F.split("line", _SPACE).alias("tokens"))
-        .where(F.col("tokens")[0] != "")
+        documents.select(row_key.alias("row"), "doc_id", F.posexplode(F.split(text, "\n", -1)).alias("at", "line"))
+        .select("row", "doc_id", "at", F.array_remove(F.split(F.coalesce(constant, "line"), " "), "").alias("tokens"))
+        .where(F.size("tokens") > 0)
         .withColumn("leaf", F.xxhash64(F.size("tokens"), F.slice("tokens", 1, leading_tokens)))
     )
     shared = (
