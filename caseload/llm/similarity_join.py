@@ -1,15 +1,15 @@
 """Near duplicates: documents whose sets of word n-grams reach a Jaccard similarity.
 
 Two sets that are similar enough share some shingles among their first ones, in any fixed order
-of shingles (the prefix filter; the longer the prefixes, the more they must share). The order here puts shingles of few documents first, so a passage
-that many documents quote brings them together only if they consist of it. Sets with the same
-prefix and size form one group; groups meet on the shingles of their prefixes, pairs of groups
+of shingles (the prefix filter; the longer the prefixes, the more they must share). The order here
+puts shingles of few documents first, so a passage that many documents quote brings them together
+only if they consist of it. Sets with the same prefix and size form one group; groups meet on the shingles of their prefixes, pairs of groups
 are filtered by size and by the places of the shared shingle, and the members of those that
 remain are compared in full.
 
 Only connections are asked for, not pairs. So each group is first compared with one hub in a few
-of the lists of groups that share a shingle; groups that this connects aren't compared again,
-and a cluster of thousands of near copies doesn't unfold into all its pairs.
+of the lists of groups that share a shingle, then with another hub in long ones; groups that this
+connects aren't compared again, and a cluster of thousands of near copies doesn't unfold into all its pairs.
 """
 
 from __future__ import annotations
@@ -33,6 +33,8 @@ _BLOCKS = 64
 BROADCAST_ROWS = 500_000
 # In so many of its lists a group is compared with the list's hub before any other pairs are.
 FIRST_LISTS = 4
+# Lists of more sets than this get a second hub, and their pairs are made once, not for every list.
+LONG_LIST = 8
 # Shingles of at most so many different sets are rare: all pairs of sets that share one are few.
 RARE_SETS = 64
 _MULTIPLIER = 0x9E3779B97F4A7C15
@@ -233,16 +235,40 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
         "token", F.struct("size", "content", "place").alias("entry")
     ).write.parquet(f"{path}/chosen_lists")
     lists = spark.read.parquet(f"{path}/chosen_lists")
+
+    def spokes_of(pairs: DataFrame) -> DataFrame:
+        """Pairs of an ``entry`` with the ``hub`` of its list, unless size and place rule them out."""
+        pairs = pairs.select(F.least("entry", "hub").alias("x"), F.greatest("entry", "hub").alias("y")).where(close("x", "y"))
+        return pairs.select("x.content", F.col("y.content").alias("other"))
+
+    def ordered_pairs(pairs: DataFrame) -> DataFrame:
+        return pairs.select(F.least("content", "other").alias("a"), F.greatest("content", "other").alias("b")).distinct()
+
     hubs = lists.groupBy("token").agg(F.min_by("entry", F.struct("entry.place", "entry.content")).alias("hub"))
-    spokes = lists.join(hubs, "token").where("entry.content != hub.content")
-    spokes = spokes.select(F.least("entry", "hub").alias("x"), F.greatest("entry", "hub").alias("y")).where(close("x", "y"))
-    spokes = spokes.select("x.content", F.col("y.content").alias("other"))
+    spokes = spokes_of(lists.join(hubs, "token").where("entry.content != hub.content"))
     row = F.lead("content").over(Window.partitionBy("group").orderBy("content"))
     within = members.select("content", row.alias("other")).where("other is not null")
-    pairs = spokes.unionByName(within).select(F.least("content", "other").alias("a"), F.greatest("content", "other").alias("b"))
-    links = verified(pairs.distinct(), "first_links")
+    links = verified(ordered_pairs(spokes.unionByName(within)), "first_links")
     known = connected_components(links, f"{path}/first_components")
 
+    # A few copies of a large cluster differ too much from its first hubs. Every long list now takes a
+    # hub of its own at random, mostly one of the large cluster, so each copy left over meets many others.
+    long_lists = postings.groupBy("token").count().where(F.col("count") > LONG_LIST).select("token")
+    placed = (
+        postings.join(long_lists, "token", "left_semi")
+        .join(members.select("group", "content"), "group")
+        .join(known.withColumnRenamed("node", "content"), "content", "left")
+        .select("token", F.struct("size", "content", "place").alias("entry"), F.coalesce("component", "content").alias("component"))
+    )
+    placed.write.parquet(f"{path}/long_lists")
+    placed = spark.read.parquet(f"{path}/long_lists")
+    drawn = F.min_by(F.struct("entry", "component"), F.xxhash64("token", "entry.content")).alias("drawn")
+    hubs = placed.groupBy("token").agg(drawn, F.min("component").alias("l"), F.max("component").alias("m")).where("l < m")
+    hubs = hubs.select("token", F.col("drawn.entry").alias("hub"), F.col("drawn.component").alias("hub_component"))
+    spokes = spokes_of(placed.join(hubs, "token").where("component != hub_component"))
+    links = links.unionByName(verified(ordered_pairs(spokes), "second_links"))
+    known = connected_components(links, f"{path}/second_components")
+
     # Then every pair of members that share a shingle and aren't connected yet. Shingles that no other
     # set has can't be in common, which bounds the size of a member's partners (``reach``). Where most
     # of a set's shingles are frequent, as in a large cluster, a partner either shares a rare one or
@@ -283,17 +309,27 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
     lists = lists.join(open_lists.where("l < m").drop("l", "m"), "token").where("near_reach >= least_size").drop("least_size")
     lists.write.parquet(f"{path}/lists")
     lists = spark.read.parquet(f"{path}/lists")
-    x, y = lists.alias("x"), lists.alias("y")
+    long_lists = lists.groupBy("token").count().where(F.col("count") > LONG_LIST).select("token")
+    x = lists.join(long_lists, "token", "left_anti")
+    x, y = x.alias("x"), x.alias("y")
     apart = (F.col("x.token") == F.col("y.token")) & (F.col("x.component") != F.col("y.component"))
     ordered = F.struct("x.size", "x.content") < F.struct("y.size", "y.content")
     in_reach = (F.col("x.size") <= F.col("y.near_reach")) & (F.col("y.size") <= F.col("x.near_reach"))
     # The closer two sizes are, the more must be in common and the shorter are the prefixes that show it.
     needed = F.ceil(percent * (F.col("x.size") + F.col("y.size")) / (100 + percent)) - _least_shared(F.col("x.size"))
     early = (F.col("x.place") < F.col("x.size") - needed) & (F.col("y.place") < F.col("y.size") - needed)
-    across = x.join(y, apart & ordered & in_reach & early & close("x", "y"))
+    pair = [F.col("x.content").alias("content"), F.col("y.content").alias("other"), F.col("x.size").alias("size")]
+    across = x.join(y, apart & ordered & in_reach & early & close("x", "y")).select(*pair, F.lit(1).alias("shared"))
+    # Copies in a large cluster meet in dozens of long lists. Each pair is made in the first of them only.
+    crowded = lists.join(long_lists, "token", "left_semi")
+    crowded = crowded.join(crowded.groupBy("content").agg(F.array_sort(F.collect_set("token")).alias("tokens")), "content")
+    x, y = crowded.alias("x"), crowded.alias("y")
+    both = F.array_intersect("x.tokens", "y.tokens")
+    once = x.join(y, apart & ordered & in_reach & close("x", "y") & (both[0] == F.col("x.token")))
     across = (
-        across.groupBy(F.col("x.content").alias("content"), F.col("y.content").alias("other"), F.col("x.size").alias("size"))
-        .agg(F.count_distinct("x.token").alias("shared"))
+        across.unionByName(once.select(*pair, F.size(both).alias("shared")))
+        .groupBy("content", "other", "size")
+        .agg(F.sum("shared").alias("shared"))
         .where(F.col("shared") >= _least_shared(F.col("size")))
         .select("content", "other")
     )
@@ -310,8 +346,7 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
     x, y = labelled.join(several, "group", "left_semi").alias("x"), labelled.alias("y")
     inside = x.join(y, (F.col("x.group") == F.col("y.group")) & (F.col("x.component") < F.col("y.component")))
     inside = inside.select(F.col("x.content").alias("content"), F.col("y.content").alias("other"))
-    pairs = across.unionByName(inside).select(F.least("content", "other").alias("a"), F.greatest("content", "other").alias("b"))
-    links = links.unionByName(verified(pairs.distinct(), "other_links"))
+    links = links.unionByName(verified(ordered_pairs(across.unionByName(inside)), "other_links"))
     components = connected_components(links, f"{path}/components").withColumnRenamed("node", "content")
 
     # Components are named by their smallest document.
