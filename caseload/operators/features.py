@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from caseload.functions.predicates import is_distributed, is_eligible
 from caseload.operators.lookup import broadcast_if_small
+from caseload.session import checkpoint_root
 
 # Columns coded for the models, with the code column each gets.
 CODE_COLUMNS = {
@@ -35,8 +36,9 @@ def code_tables(df: DataFrame, columns: Sequence[str], fit_filters: Mapping[str,
 
     A code is the 0-based place of the value among the column's sorted distinct values
     (binary order, which is Unicode code-point order). ``fit_filters`` restricts the rows a
-    column's codes are fitted on. All columns are reduced in one pass; the ranking window is
-    partitioned by column and runs over distinct values only.
+    column's codes are fitted on. All columns are reduced in one pass. The distinct values are dealt
+    to tasks by ranges; a code is the value's place in its range plus the values of earlier ranges,
+    so no task sorts a whole column.
     """
     fit_filters = fit_filters or {}
     entries = [
@@ -49,8 +51,16 @@ def code_tables(df: DataFrame, columns: Sequence[str], fit_filters: Mapping[str,
         .select("e.Column", "e.Value")
         .distinct()
     )
-    rank = F.row_number().over(Window.partitionBy("Column").orderBy("Value")) - 1
-    return distinct.withColumn("Code", rank.cast("int"))
+    checkpoint_root(df.sparkSession)
+    # Stored, because a range computed again may begin elsewhere.
+    ranges = distinct.repartitionByRange("Column", "Value").withColumn("_range", F.spark_partition_id()).checkpoint()
+    earlier = Window.partitionBy("Column").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranges.groupBy("Column", "_range").count()
+    offsets = offsets.select("Column", "_range", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy("Column", "_range").orderBy("Value")) - 1
+    # One row per range and column.
+    placed = ranges.withColumn("_place", place).join(F.broadcast(offsets), ["Column", "_range"])
+    return placed.select("Column", "Value", (F.col("_before") + F.col("_place")).cast("int").alias("Code"))
 
 
 def label_encode(

@@ -4,6 +4,7 @@ forest, on planted inputs built here and on the shared tables."""
 from __future__ import annotations
 
 import datetime
+import itertools
 import os
 from decimal import Decimal
 
@@ -12,7 +13,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from caseload.operators import kmeans
 from caseload.operators import models as M
+from caseload.operators.features import code_tables
 from caseload.operators.isolation_forest import (
     average_path_length,
     fit_isolation_forest,
@@ -61,6 +64,45 @@ def test_kmeans_weights_repeated_points(spark):
     assert out[out.Case_ID.str.startswith("R")]["Cluster"].nunique() == 1
 
 
+def test_kmeans_finds_the_best_split_of_a_line(spark):
+    values = [0.0, 0.5, 1.0, 7.0, 7.5, 30.0, 30.0, 31.0, 90.0]
+    df = spark.createDataFrame([(f"P{i}", v) for i, v in enumerate(values)], ["Case_ID", "a"])
+
+    def cost(cuts):
+        parts = [values[i:j] for i, j in zip((0, *cuts), (*cuts, len(values)), strict=True)]
+        return sum((v - sum(p) / len(p)) ** 2 for p in parts for v in p)
+
+    best = min(itertools.combinations(range(1, len(values)), 3), key=cost)
+    found = M.kmeans_segments(df, ["a"], k=4).toPandas().set_index("Case_ID")["Cluster"]
+    assert [found[f"P{i}"] for i in range(len(values))] == [sum(i >= c for c in best) for i in range(len(values))]
+
+
+def test_kmeans_moves_a_center_without_points(spark):
+    points = spark.createDataFrame([(0.0, 1.0), (1.0, 1.0), (10.0, 1.0)], ["a", "weight"])
+    (_, centers), = kmeans._step(points, ["a"], {0: [[0.5], [500.0]]}).values()
+    assert centers == [[11 / 3], [10.0]]
+
+
+def test_kmeans_with_fewer_points_than_clusters(spark):
+    df = spark.createDataFrame([("A", 1.0), ("B", 1.0), ("C", 2.0)], ["Case_ID", "a"])
+    found = {r.Case_ID: r.Cluster for r in M.kmeans_segments(df, ["a"], k=4).collect()}
+    assert found["A"] == found["B"] < found["C"]
+    assert M.kmeans_segments(df.where("a > 5"), ["a"]).count() == 0
+
+
+def test_codes_do_not_depend_on_the_number_of_ranges(spark):
+    values = [f"{v:x}" for v in range(0, 30000, 7)]
+    df = spark.createDataFrame([(v, v[-1]) for v in values] + [(None, "A"), ("z", None)], "a string, b string").repartition(13)
+    expected = {("a", v, i) for i, v in enumerate(sorted([*values, "z"]))}
+    expected |= {("b", v, i) for i, v in enumerate(sorted({v[-1] for v in values} | {"A"}))}
+    coalesce = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert {tuple(r) for r in code_tables(df, ["a", "b"]).collect()} == expected
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_cluster_cases_meet_nearest_mean(spark, data_root, folder):
     data_dir = os.path.join(data_root, folder)
