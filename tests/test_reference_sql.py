@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from caseload.plans import audits, dashboards, models, monitoring, progress, status
+from caseload.plans import audits, dashboards, models, monitoring, progress, status, targeting
 from caseload.streaming import camp_rates, case_load, status_merge, weekly_reports
 from tests.helpers import assert_same, duck
 
@@ -25,7 +25,7 @@ ORDERED = {
 
 
 def _pairs():
-    for module in (monitoring, dashboards, audits, status, models, progress):
+    for module in (monitoring, dashboards, audits, status, models, progress, targeting):
         for attr in dir(module):
             if attr.endswith("_SQL") and not attr.startswith("_"):
                 name = attr[:-4].lower()
