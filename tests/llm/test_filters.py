@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from caseload.llm.exact_dedup import DigestIndex, text_digest
@@ -22,14 +23,14 @@ from caseload.llm.toxicity import fit_toxicity, maximal_segments
 
 
 def _shingles(text, n):
-    words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+    words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     return {tuple(words[i : i + n]) for i in range(max(1, len(words) - n + 1))} if words else set()
 
 
-def _classes(rows):
+def _classes(rows, n=5, percent=80):
     """``doc_id``, number of shingles and smallest linked ``doc_id``, by comparing all pairs."""
-    sets = [(i, _shingles(text, 5)) for i, text in rows]
-    links = [(i, j) for i, a in sets for j, b in sets if a and b and 100 * len(a & b) >= 80 * len(a | b)]
+    sets = [(i, _shingles(text, n)) for i, text in rows]
+    links = [(i, j) for i, a in sets for j, b in sets if a and b and 100 * len(a & b) >= percent * len(a | b)]
     least, before = {i: i for i, _ in rows}, None
     while least != before:
         before = dict(least)
@@ -49,7 +50,8 @@ def test_near_duplicates_equal_a_brute_force_join(table, prose, odd_rows):
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == _classes(rows)
 
 
-def test_near_duplicates_finds_every_link_of_a_large_cluster(table, prose):
+@pytest.mark.parametrize(("n", "percent"), [(5, 80), (4, 85)])
+def test_near_duplicates_finds_every_link_of_a_large_cluster(table, prose, n, percent):
     """Copies with few and many edits, some of them shared, so that similarities lie around the limit."""
     draw = random.Random(3)
     words = prose(70, 120).split()
@@ -58,13 +60,14 @@ def test_near_duplicates_finds_every_link_of_a_large_cluster(table, prose):
         copy = list(words)
         for _ in range(draw.randint(0, 7)):
             copy[draw.randrange(0, 120, draw.choice([1, 15]))] = f"new{draw.choice([0, doc_id])}"
-        rows.append((doc_id, " ".join(copy[draw.choice([0, 0, 5]) : draw.choice([120, 120, 100])])))
+        text = " ".join(copy[draw.choice([0, 0, 5]) : draw.choice([120, 120, 100])])
+        rows.append((doc_id, text.upper() if doc_id % 7 == 0 else text))
     draw.shuffle(rows)
-    expected = _classes(rows)
+    expected = _classes(rows, n, percent)
     assert len({component for *_, component in expected}) > 10
-    found = near_duplicates(table(rows)).collect()
+    found = near_duplicates(table(rows), n, percent).collect()
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == expected
-    repeated = near_duplicates(table(rows * 3)).collect()
+    repeated = near_duplicates(table(rows * 3), n, percent).collect()
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in repeated} == expected
 
 
