@@ -58,6 +58,15 @@ def test_packed_pieces_hold_every_id_once(spark, table, tokenizer_file, odd_rows
     assert pack(table([]), tokenizer_file).count() == 0
 
 
+def test_documents_that_fill_whole_windows_need_no_others(table, tokenizer_file):
+    text = " tide" * 63
+    assert len(_ids(tokenizer_file, text)) == 63
+    pieces = pack(table([(1, text), (2, text)]), tokenizer_file, window=64).collect()
+    assert sorted((p.doc_id, p.start, len(p.ids) // 4, p.offset) for p in pieces) == [(1, 0, 64, 0), (2, 0, 64, 0)]
+    assert len({p.sequence_id for p in pieces}) == 2
+    assert list(packing.fill_windows([], 64, packing.Terms(2, 64.0, np.ones(8)))) == []
+
+
 def test_related_documents_share_a_window(table, tokenizer_file):
     topics = ["harbour tide anchor sailor mast", "violin sonata quartet cello tempo", "glacier moraine crevasse serac icefall"]
     rows = [(i, " ".join([topics[i % 3]] * 8)) for i in range(12)]
