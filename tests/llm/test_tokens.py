@@ -112,6 +112,16 @@ def test_search_finds_the_best_segmentations(word):
     assert [s for s, _ in segmenter.search(word)] == sorted(everything, reverse=True)[:4]
 
 
+def test_words_searched_together_have_the_segmentations_of_each(prose):
+    segmenter = Segmenter(default_piece_model(), 3)
+    words = ["▁the", "▁under,", "▁▁x", "𓀀a", "\0"] + ["▁" + w for w in prose(3, 400).split()]
+    found = list(segmenter.search_ordinary(words))
+    assert found[3:5] == [None] * 2 and sum(f is not None for f in found) > 300
+    for word, some in zip(words, found, strict=True):
+        expected = [(score, np.array(ids, "<i4").tobytes()) for score, ids in segmenter.search(word)]
+        assert some in (None, expected)
+
+
 def test_segmentations_decode_to_the_text(table, odd_rows):
     rows = [r for r in odd_rows if r[0] != 4] + [(10, "The tide under the old harbour.")]
     found = decode(best_segmentations(table(rows), default_piece_model(), 3), default_piece_model()).collect()
