@@ -221,6 +221,26 @@ def test_feature_importances_cover_the_six_features(delay_outputs):
     assert [v for _, v in imp] == sorted((v for _, v in imp), reverse=True)
 
 
+def test_delay_forest_sums_up_the_rows_of_a_large_table(spark, monkeypatch):
+    learned = []
+
+    class Watched(M.RandomForestClassifier):
+        def fit(self, rows):
+            learned.append(rows.selectExpr("count(*)", "sum(_w)").first())
+            return super().fit(rows)
+
+    monkeypatch.setattr(M, "FOREST_ROWS", 500)
+    monkeypatch.setattr(M, "RandomForestClassifier", Watched)
+    # 10 different rows, each 400 times; large families wait longer.
+    columns = {c: (F.col("id") % 10 if c == "Family_Size" else F.lit(1)).cast("double") for c in M.DELAY_FEATURES}
+    late = (F.col("id") % 10 >= 6).cast("int").alias("Delay_Risk")
+    rows = spark.range(4000).select(*[v.alias(c) for c, v in columns.items()], late, F.lit("train").alias("Split"))
+    model = M.fit_delay_model(rows, trees=10)
+    assert 500 <= learned[0][0] <= 520 and learned[0][1] == pytest.approx(4000)
+    found = dict(map(tuple, M.delay_probabilities(model, rows).groupBy("Delay_Risk").agg(F.avg("Delay_Probability")).collect()))
+    assert found[0] < 0.4 and found[1] > 0.6
+
+
 def test_evaluation_and_forecast_of_the_fitted_delay_model(spark, scratch):
     # Made up for the test: large households are late, others are served on time.
     rows = [
