@@ -122,6 +122,17 @@ def test_words_searched_together_have_the_segmentations_of_each(prose):
         assert some in (None, expected)
 
 
+def test_best_of_each_word_comes_with_the_cost_of_its_second_choice(prose):
+    segmenter = Segmenter(default_piece_model(), 2)
+    words = ["▁the", "▁under,", "▁▁x", "𓀀a", "\0", "x"] + ["▁" + w for w in prose(3, 400).split()]
+    found = list(segmenter.best_of_each(words))
+    assert None not in found[3:5] and sum(f is not None for f in found) > 300
+    for word, some in zip(words, found, strict=True):
+        (best, ids), *others = segmenter.search(word)
+        cost = best - others[0][0] if others else np.inf
+        assert some == ((best, cost, np.array(ids, "<i4").tobytes()) if cost else None)
+
+
 def test_segmentations_decode_to_the_text(table, odd_rows):
     rows = [r for r in odd_rows if r[0] != 4] + [(10, "The tide under the old harbour.")]
     found = decode(best_segmentations(table(rows), default_piece_model(), 3), default_piece_model()).collect()
