@@ -67,6 +67,16 @@ def test_documents_that_fill_whole_windows_need_no_others(table, tokenizer_file)
     assert list(packing.fill_windows([], 64, packing.Terms(2, 64.0, np.ones(8)))) == []
 
 
+def test_each_part_counts_once_for_a_token_id(spark, tokenizer_file):
+    parts = [[5, 9, 5, 5], [9], [9, 7], [9, 1]]
+    rows = [(bytearray(np.array(ids, TextEncoder(tokenizer_file).dtype).tobytes()),) for ids in parts]
+    terms = packing.corpus_terms(spark.createDataFrame(rows, "ids binary"), tokenizer_file, 1)
+    assert (terms.parts, terms.mean_length) == (4, 2.25)
+    assert terms.idf[[5, 7, 1]].tolist() == [np.log(3.5 / 1.5)] * 3 and terms.idf[9] == 0
+    vectors = terms.vectors([np.array(ids, "<u2") for ids in parts])
+    assert vectors.any(axis=1).tolist() == [True, False, True, True]
+
+
 def test_related_documents_share_a_window(table, tokenizer_file):
     topics = ["harbour tide anchor sailor mast", "violin sonata quartet cello tempo", "glacier moraine crevasse serac icefall"]
     rows = [(i, " ".join([topics[i % 3]] * 8)) for i in range(12)]
