Reduce the register once when coding cases (label_encode)

Symptom: label_encode shuffled the whole register twice, once to find the values to code and once for the cases that get the codes.
Evidence: over 2.2 million register rows, two stages each wrote 100 MB of the same reduction to current cases.
Fix: the current cases are stored after the reduction, and both steps read them from there.
Effect: at 1 GB of input CPU 707 -> 372 s, shuffle 2.02 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.51 GB, longest task 22 -> 10 s, peak JVM execution memory of a task 403 -> 369 MB; at 6 GB of input CPU 2296 -> 1650 s, shuffle 12.13 -> 6.06 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 3.14 GB, longest task 31 -> 33 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 706 -> 516 s, shuffle 2.00 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.51 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 403 -> 369 MB.

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from caseload.operators import anomaly, features, models, risk, segments
 from caseload.plans.common import CURRENT_CASES_CTE, cases_from
-from caseload.session import checkpoint_root, workspace
+from caseload.session import checkpoint_root, fresh_folder, workspace
 from caseload.sources.tables import overwrite, write_csv, write_version
 
 _W = f"WITH {CURRENT_CASES_CTE}"
@@ -26,6 +26,10 @@ _CODE_COLUMNS = ["Camp", "Vulnerability_Category", "Aid_Type", "Cycle", "Eligibi
 def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Integer codes for camp, category, aid type and (over eligible cases) cycle."""
     cases = cases_from(spark, data_dir, _CODE_COLUMNS)
+    # Stored, because the cases are read once for the values to code and again to get their codes.
+    path = f"{fresh_folder(spark, 'label_encode')}/cases"
+    cases.write.parquet(path)
+    cases = spark.read.parquet(path)
     return features.case_codes(cases).select("Case_ID", "Camp_enc", "Vuln_enc", "Aid_enc", "Cycle_enc")
 
 

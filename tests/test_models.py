@@ -262,3 +262,19 @@ def test_evaluation_and_forecast_of_the_fitted_delay_model(spark, scratch):
     assert report["Delayed"].F1_Score == pytest.approx(2 * hits / (called + late))
     assert [report[c].Support for c in ("No Delay", "Delayed", "accuracy")] == [len(pairs) - late, late, len(pairs)]
     assert report["accuracy"].Recall == pytest.approx(sum(y == p for y, p in pairs) / len(pairs))
+
+
+def test_codes_are_given_to_the_cases_that_they_were_fitted_on(spark, scratch):
+    """The register is reduced to current cases once, whatever is null or repeated in it."""
+    names = [f.name for f in CASE_REGISTER_SCHEMA.fields]
+
+    def row(case_id, camp, cycle, eligibility, day):
+        values = {"Case_ID": case_id, "Camp": camp, "Cycle": cycle, "Eligibility_Status": eligibility}
+        return tuple((values | {"Entered_At": datetime.datetime(2024, 1, day)}).get(name) for name in names)
+
+    rows = [row("a", "West", "C2", "Eligible", 1), row("a", "East", "C2", "Eligible", 2), row("b", None, None, None, 1)]
+    rows += [row("c", "North", "C1", "Not Eligible", 1), row("c", "North", "C1", "Not Eligible", 1)]
+    spark.createDataFrame(rows, CASE_REGISTER_SCHEMA).write.parquet(f"{scratch}/aid_cases.parquet")
+    found = jobs.label_encode(spark, scratch)
+    assert {tuple(r) for r in found.collect()} == {("a", 0, None, None, 0), ("b", None, None, None, None), ("c", 1, None, None, None)}
+    assert not [file for file in found.inputFiles() if "aid_cases.parquet" in file]
