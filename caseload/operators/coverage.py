@@ -29,24 +29,36 @@ def coverage_by_month(register: DataFrame, reports: DataFrame) -> DataFrame:
         utc_month(F.col("Updated_At")).alias("month"),
         F.struct("Updated_At", "Received_At", "Update_ID", canonical_status(F.col("New_Status")).alias("Status")).alias("report"),
     ).where("report.Status is not null")
+    # What decides which row of a month is the latest isn't needed for the household's state.
+    eligible = F.coalesce(F.col("version.Eligibility_Status") == "Eligible", F.lit(False)).alias("eligible")
+    served = F.coalesce(F.col("version.Distribution_Status") == "Distributed", F.lit(False)).alias("served")
+    entered = F.struct("version.Entered_At", "version.Camp", eligible, served)
+    reported = F.struct("report.Updated_At", (F.col("report.Status") == "Distributed").alias("served"))
     case = Window.partitionBy("Case_ID")
     by_month = case.orderBy("month")
     states = (
         versions.unionByName(usable, allowMissingColumns=True)
         .groupBy("Case_ID", "month")
         .agg(F.max("version").alias("version"), F.max("report").alias("report"))
+        .select(
+            "Case_ID",
+            "month",
+            F.when(F.col("version").isNotNull(), entered).alias("version"),
+            F.when(F.col("report").isNotNull(), reported).alias("report"),
+        )
         # Reports on households that the register doesn't have are not usable.
         .withColumn("known", F.max(F.col("version").isNotNull()).over(case))
         .withColumn("version", F.last("version", ignorenulls=True).over(by_month))
         .withColumn("report", F.last("report", ignorenulls=True).over(by_month))
         .where("known")
     )
-    status = F.expr("if(report.Updated_At > version.Entered_At, report.Status, version.Distribution_Status)")
-    eligible = F.coalesce(F.col("version.Eligibility_Status") == "Eligible", F.lit(False))
+    # A report may come before the household's first version.
+    eligible = F.coalesce("version.eligible", F.lit(False))
+    served = F.expr("if(report.Updated_At > version.Entered_At, report.served, version.served)")
     state = F.struct(
         F.col("version.Camp").alias("Camp"),
         eligible.cast("long").alias("eligible"),
-        (eligible & F.coalesce(status == "Distributed", F.lit(False))).cast("long").alias("served"),
+        (eligible & served).cast("long").alias("served"),
     )
     changes = (
         states.select("Case_ID", "month", state.alias("now"))

@@ -110,6 +110,24 @@ def test_coverage_follows_versions_and_reports_month_by_month(spark, register):
     }
 
 
+def test_coverage_orders_households_without_what_only_chose_their_reports(spark, register):
+    cases = register(
+        {"Case_ID": "a", "Entered_At": _time(2), "Camp": None, "Distribution_Status": None},
+        {"Case_ID": "b", "Entered_At": _time(2), "Camp": None, "Eligibility_Status": None},
+    )
+    # Made-up reports: one before the first version, and two with the same id and times.
+    reports = [(i, "a", status, _time(month), _time(5), None, None) for i, status, month in ((1, "Distributed", 1), (2, "Delayed", 3), (2, "Distributed", 3))]
+    found = coverage_by_month(cases, spark.createDataFrame(reports, STATUS_UPDATES_SCHEMA))
+    assert {tuple(r) for r in found.collect()} == {(_day(2), None, 1, 0, 0.0), (_day(3), None, 1, 1, 100.0)}
+    plans, ordered = [found._jdf.queryExecution().optimizedPlan()], []
+    for plan in plans:
+        children = [plan.children().apply(i) for i in range(plan.children().size())]
+        plans += children
+        ordered += [child.schema().simpleString() for child in children if plan.nodeName() == "Window"]
+    assert any("Case_ID" in columns for columns in ordered)
+    assert not any("Update_ID" in columns for columns in ordered)
+
+
 def test_clean_register_merges_spellings_and_names_every_broken_rule(spark, register):
     sites = spark.createDataFrame([(1, "Camp Amber", "Zone A", _day(1), 100)], CAMP_SITES_SCHEMA)
     rows = register(
