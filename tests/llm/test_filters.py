@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from caseload.llm import similarity_join
 from caseload.llm.exact_dedup import DigestIndex, text_digest
 from caseload.llm.line_frequency import apply_line_frequency
 from caseload.llm.line_templates import drop_template_lines
@@ -71,6 +72,17 @@ def test_near_duplicates_finds_every_link_of_a_large_cluster(table, prose, n, pe
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in repeated} == expected
 
 
+def test_near_duplicates_keeps_only_shingles_that_different_texts_share(spark, table, prose, scratch, monkeypatch):
+    monkeypatch.setattr(similarity_join, "fresh_folder", lambda *_: f"{scratch}/tables")
+    words = prose(80, 120).split()
+    rows = [(i, " ".join([*words[:60], f"new{i}", *words[60:]])) for i in range(3)]
+    rows += [(10, prose(81, 90)), (11, prose(81, 90)), (None, prose(81, 90)), (12, None)]
+    found = {(r.doc_id, r.component_id) for r in near_duplicates(table(rows)).collect()}
+    assert found == {(0, 0), (1, 0), (2, 0), (10, 10), (11, 10), (None, 10), (12, 12)}
+    groups = spark.read.parquet(f"{scratch}/tables/postings").groupBy("token").agg(F.count_distinct("group").alias("groups")).collect()
+    assert groups and all(r.groups > 1 for r in groups)
+
+
 def test_digest_index_keeps_earlier_texts(spark, table, scratch):
     index = DigestIndex(spark, f"{scratch}/index", buckets=4)
     for rows in ([(5, "Same Ä"), (4, "same Ä"), (3, None)], [(9, "SAME Ä"), (8, "same ä"), (7, "")]):
